@@ -33,6 +33,24 @@ class StarBuild:
                    read_feed(spark, root, "customer_feed"),
                    read_feed(spark, root, "product_feed"), **kw)
 
+    def materialize(self, warehouse) -> "StarBuild":
+        """Publish staging views and write dimensions, fact and mart, in dependency order.
+
+        Each table is written and then read back, so later steps (and any
+        check run over this build) read the stored tables: one consistent
+        build, and no step recomputes the raw layer.
+        """
+        self.__dict__["stg_orders"] = warehouse.publish_view(self.stg_orders, "stg_orders")
+        self.__dict__["stg_customers"] = warehouse.publish_view(self.stg_customers,
+                                                                 "stg_customers")
+        for name in ("dim_date", "dim_geography", "dim_customers", "dim_products"):
+            self.__dict__[name] = warehouse.overwrite(getattr(self, name), "analytics", name)
+        self.__dict__["fact_orders"] = warehouse.overwrite(self.fact_orders, "analytics",
+                                                           "fact_orders")
+        self.__dict__["mart_revenue_kpis"] = warehouse.overwrite(
+            self.mart_revenue_kpis.coalesce(1), "analytics", "mart_revenue_kpis")
+        return self
+
     @cached_property
     def stg_orders(self) -> DataFrame:
         return staging.stg_orders(self.orders)

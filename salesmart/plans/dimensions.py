@@ -162,7 +162,8 @@ def _history_sql(loads: str, key: str, tracked: list[str], columns: list[str],
     WHERE n = 1 OR {changed}"""
 
 
-CUSTOMER_LOADS_CTE = """
+def customer_loads_cte(source: str = "customer_feed") -> str:
+    return """
 customer_load_rows AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
@@ -171,17 +172,23 @@ customer_load_rows AS (
                      last_name DESC NULLS LAST, region DESC NULLS LAST,
                      segment DESC NULLS LAST, signup_date DESC NULLS LAST,
                      is_active DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
-        FROM customer_feed)
+        FROM """ + source + """)
     WHERE rn = 1),
 customer_loads AS (""" + clean_customers_sql("customer_load_rows") + ")"
 
-DIM_CUSTOMERS_CTE = CUSTOMER_LOADS_CTE + """,
+
+def dim_customers_cte(source: str = "customer_feed") -> str:
+    return customer_loads_cte(source) + """,
 dim_customers AS (""" + _history_sql("customer_loads", "customer_id", CUSTOMER_TRACKED,
                                      CUSTOMER_COLUMNS, "customer_key") + ")"
 
+
+DIM_CUSTOMERS_CTE = dim_customers_cte()
+
 DIM_CUSTOMERS_SQL = "WITH " + DIM_CUSTOMERS_CTE + "\nSELECT * FROM dim_customers"
 
-PRODUCT_LOADS_CTE = """
+def product_loads_cte(source: str = "product_feed") -> str:
+    return """
 product_load_rows AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
@@ -190,7 +197,7 @@ product_load_rows AS (
                      sub_category DESC NULLS LAST, unit_price DESC NULLS LAST,
                      price_tier DESC NULLS LAST, in_stock DESC NULLS LAST,
                      supplier_id DESC NULLS LAST, _source_file DESC NULLS LAST) AS rn
-        FROM product_feed)
+        FROM """ + source + """)
     WHERE rn = 1),
 product_loads AS (
     SELECT product_id, product_name, category, sub_category,
@@ -198,8 +205,12 @@ product_loads AS (
            COALESCE(lower(in_stock) = 'true', false) AS in_stock, supplier_id, _loaded_at
     FROM product_load_rows)"""
 
-DIM_PRODUCTS_CTE = PRODUCT_LOADS_CTE + """,
+def dim_products_cte(source: str = "product_feed") -> str:
+    return product_loads_cte(source) + """,
 dim_products AS (""" + _history_sql("product_loads", "product_id", PRODUCT_TRACKED,
                                     PRODUCT_COLUMNS, "product_key") + ")"
 
+
+DIM_PRODUCTS_CTE = dim_products_cte()
+
 DIM_PRODUCTS_SQL = "WITH " + DIM_PRODUCTS_CTE + "\nSELECT * FROM dim_products"

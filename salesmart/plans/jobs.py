@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans import analytics, quality
+from salesmart.plans import analytics, history, model, quality
 from salesmart.plans.build import StarBuild
 from salesmart.plans.ingest import ingest_web_events
 from salesmart.plans.marts import sort_by_period
@@ -186,3 +186,23 @@ def unmatched_order_references_job(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_dropped_by_staging_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.orders_dropped_by_staging(read_feed(spark, root, "order_feed"))
+
+
+def model_build_run_job(spark: SparkSession, root: str) -> DataFrame:
+    return model.model_build_run(spark, root)
+
+
+def data_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return model.data_quality_report(spark, root)
+
+
+def reconcile_layers_job(spark: SparkSession, root: str) -> DataFrame:
+    return model.reconcile_layers(spark, root)
+
+
+def scd2_apply_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.merge_next_load(spark, root, "customers")
+
+
+def scd2_apply_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.merge_next_load(spark, root, "products")
