@@ -131,3 +131,30 @@ def in_force_at(dim: DataFrame, at: Column) -> DataFrame:
     """Versions in force at one instant: ``_valid_from <= at < _valid_to`` (or still open)."""
     return dim.filter((F.col(VALID_FROM) <= at) &
                       (F.col(VALID_TO).isNull() | (F.col(VALID_TO) > at)))
+
+
+def scd2_merge_loads(dim: DataFrame, loads: DataFrame, key: str, tracked: Sequence[str],
+                     at: str, key_name: str) -> DataFrame:
+    """Merge several loads, later than every version in ``dim``, one after another.
+
+    Equal to applying :func:`scd2_apply` once per load time in ascending
+    order: each member's current version and its new loads are ordered by
+    time, and a version opens wherever a tracked column changes.  Current
+    versions that stay current keep their key; closed history is untouched.
+    """
+    attrs = [c for c in dim.columns if c not in (key_name, VALID_FROM, VALID_TO, IS_CURRENT)]
+    current = dim.filter(F.col(IS_CURRENT))
+    history = dim.filter(~F.col(IS_CURRENT))
+    seq = current.select(key_name, *attrs, F.col(VALID_FROM).alias("__t")).unionByName(
+        loads.select(F.lit(None).cast("bigint").alias(key_name), *attrs, F.col(at).alias("__t")))
+    w = Window.partitionBy(key).orderBy("__t")
+    prev = "__prev_"
+    with_prev = seq.select("*", *[F.lag(c).over(w).alias(f"{prev}{c}") for c in tracked],
+                           F.row_number().over(w).alias("__n"))
+    opened = with_prev.filter(F.col(key_name).isNotNull() | (F.col("__n") == 1)
+                              | _changed(tracked, prev))
+    out = opened.select(
+        F.coalesce(F.col(key_name), version_key(F.col(key), F.col("__t"))).alias(key_name),
+        *attrs, F.col("__t").alias(VALID_FROM), F.lead("__t").over(w).alias(VALID_TO))
+    out = out.withColumn(IS_CURRENT, F.col(VALID_TO).isNull())
+    return history.unionByName(out.select(*dim.columns))

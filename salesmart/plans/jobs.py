@@ -206,3 +206,11 @@ def scd2_apply_customers_job(spark: SparkSession, root: str) -> DataFrame:
 
 def scd2_apply_products_job(spark: SparkSession, root: str) -> DataFrame:
     return history.merge_next_load(spark, root, "products")
+
+
+def replay_customer_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.replay_job(spark, root, "customers")
+
+
+def replay_product_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    return history.replay_job(spark, root, "products")

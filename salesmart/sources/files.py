@@ -137,7 +137,7 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     """
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
     fields = data.withColumn("__f", split_csv_line(F.col("line")))
-    f = [F.col("__f")[i] for i in range(len(ORDER_FILE_SCHEMA.fields))]
+    f = [F.get(F.col("__f"), i) for i in range(len(ORDER_FILE_SCHEMA.fields))]
     n = F.size("__f")
     typed = {
         "order_date": parse_iso_timestamp(f[3]),
