@@ -1,20 +1,20 @@
 """One row per key, chosen deterministically.
 
-Both operators are aggregates over ``max(struct(...))`` instead of a ranked
-window: Spark combines each map partition before the shuffle, so a key that
-holds a large share of the rows reaches the reducer as one row per map task.
-Struct comparison goes field by field with NULL lowest, which is exactly
-"greatest first, NULLs last".
+The choice is a ``row_number() == 1`` over the key, ordered by the given
+columns and then every other column, descending with NULLs last.  Spark
+plans this top-1 as a ``WindowGroupLimit`` on both sides of the shuffle:
+each map task keeps one row per key before anything moves, so a key that
+holds a large share of the rows reaches its reducer as one row per map task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PICK = "__pick"
+_RANK = "__rank"
 
 
 def greatest_per_key(df: DataFrame, keys: Sequence[str],
@@ -23,17 +23,14 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str],
 
     Columns are compared in ``order_by`` order, then in table order, NULLs
     last.  Rows whose key holds a NULL form their own group, like any other
-    key value.  The result has the input's columns in the input's order, and
-    does not depend on partitioning or input order.
+    key value.  The result has the input's columns and does not depend on
+    partitioning or input order.
     """
     keys = list(keys)
     first = list(order_by or [])
     rest = [c for c in df.columns if c not in keys and c not in first]
-    ranked = F.struct(*[F.col(c) for c in first + rest])
-    picked = df.groupBy(*keys).agg(F.max(ranked).alias(_PICK))
-    return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"{_PICK}.{c}").alias(c) for c in first + rest]) \
-                 .select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in first + rest])
+    return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str],
