@@ -44,14 +44,14 @@ def scd2_history(loads: DataFrame, key: str, tracked: Sequence[str], at: str,
     unchanged reloads open nothing.  Output: ``key_name``, ``columns``,
     ``_valid_from``, ``_valid_to``, ``_is_current``.
 
-    Both windows are partitioned by the member key, and the input is
-    partitioned by it once, so the whole history costs a single shuffle.
+    Both windows are partitioned by the member key, so input already
+    partitioned by it (as the dimension builds do) costs no further shuffle.
     A member's history is ordered within one task; its length is the number
     of loads that carried the member.
     """
     prev = "__prev_"
     by_load = Window.partitionBy(key).orderBy(F.col(at))
-    with_prev = loads.repartition(key).select(
+    with_prev = loads.select(
         "*", *[F.lag(c).over(by_load).alias(f"{prev}{c}") for c in tracked],
         F.row_number().over(by_load).alias("__n"))
     opened = with_prev.filter((F.col("__n") == 1) | _changed(tracked, prev))

@@ -71,7 +71,10 @@ def dim_geography(spark: SparkSession, rows=None) -> DataFrame:
 
 def customer_loads(customer_feed: DataFrame) -> DataFrame:
     """One cleaned row per (customer_id, _loaded_at): the greatest raw row of that load."""
-    per_load = greatest_per_key(customer_feed, ["customer_id", "_loaded_at"])
+    # Partitioned by member once: the per-load choice and the history windows
+    # both cluster on customer_id, so this is the build's only shuffle.
+    per_load = greatest_per_key(customer_feed.repartition("customer_id"),
+                                ["customer_id", "_loaded_at"])
     first = title_case(F.col("first_name"))
     last = title_case(F.col("last_name"))
     return per_load.select(
@@ -87,7 +90,8 @@ def customer_loads(customer_feed: DataFrame) -> DataFrame:
 
 def product_loads(product_feed: DataFrame) -> DataFrame:
     """One cleaned row per (product_id, _loaded_at): the greatest raw row of that load."""
-    per_load = greatest_per_key(product_feed, ["product_id", "_loaded_at"])
+    per_load = greatest_per_key(product_feed.repartition("product_id"),
+                                ["product_id", "_loaded_at"])
     return per_load.select(
         "product_id", "product_name", "category", "sub_category",
         to_money(F.col("unit_price")).alias("unit_price"),
