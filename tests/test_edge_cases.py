@@ -1,4 +1,7 @@
-"""Hand-built rows for the rules the generated tables exercise only rarely."""
+"""Hand-built rows for the rules the generated tables exercise only rarely.
+
+All customers, e-mail addresses and orders below are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal
