@@ -6,14 +6,18 @@ piece or page) with checksums in place of long texts and id arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import content_sort, packing, repeated_passages, token_files
+from salesmart.llm import (content_sort, licenses, near_duplicates, packing, personal_data, quality,
+                           repeated_passages, token_files, url_filter)
 from salesmart.llm.encoding import tokenizer_path
 from salesmart.llm.storage import settle
 from salesmart.session import new_run_dir
 
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
+             ("org", "/fr/", "allow")]
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -47,3 +51,51 @@ def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat earlier passages, and a checksum of the rest."""
     kept = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near duplicates, linked where 85% of three-word shingles are shared."""
+    docs = read_table(spark, root, "documents")
+    return near_duplicates.near_duplicates(docs, shingle_words=3, percent=85)
+
+
+def judge_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict for every document."""
+    return quality.judge_quality(read_table(spark, root, "documents"))
+
+
+def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of strict finds, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(
+            spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    counts = [F.size(F.filter("base_spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+                        listed("spans").alias("spans"))
+
+
+def licenses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document, and how much of a licence notice it holds."""
+    found = licenses.find_licenses(read_table(spark, root, "documents"))
+    starts = F.transform("phrases", lambda p: p.start)
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    base, notices = (F.transform(c, lambda x: x.label) for c in ("phrases", "notices"))
+    share = F.coalesce(F.array_max(F.transform("notices", lambda n: n.share)), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(base).alias("base_labels"), joined(F.concat(base, notices)).alias("labels"),
+        F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(share).alias("score"))
+
+
+def filter_urls_job(spark: SparkSession, root: str) -> DataFrame:
+    """Block or allow every page by URL rules and by the aliases it declares."""
+    rules = spark.createDataFrame(URL_RULES, url_filter.RULE_SCHEMA)
+    return url_filter.filter_urls(read_table(spark, root, "pages"), rules)
