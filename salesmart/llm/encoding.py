@@ -23,7 +23,7 @@ SPECIAL = "<|"
 ASCII_MARKS = r"[!-/:-@\[-`{-~]+"
 
 
-def _gather(ids: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def gather(ids: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the runs ``ids[bounds[i]:bounds[i + 1]]`` for each ``i`` of ``which``."""
     sizes = np.diff(bounds)[which]
     ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -53,7 +53,7 @@ class WordEncoder:
         word_bounds -= word_bounds[0]
         coded = words.flatten().dictionary_encode()
         ids, bounds = self._encode_words(coded.dictionary)
-        ids, bounds = _gather(ids, bounds, np.asarray(coded.indices))
+        ids, bounds = gather(ids, bounds, np.asarray(coded.indices))
         bounds = bounds[word_bounds]
         if end_id is not None:
             ids = np.insert(ids, bounds[1:], np.uint32(end_id))
@@ -74,5 +74,5 @@ class WordEncoder:
                                                                  add_special_tokens=False)]
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, known), np.int64, len(known)))])
         pool = np.fromiter(chain.from_iterable(known), np.uint32, int(bounds[-1]))
-        ids, ends = _gather(pool, bounds, np.asarray(coded.indices))
+        ids, ends = gather(pool, bounds, np.asarray(coded.indices))
         return ids, ends[np.asarray(parts.offsets)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (content_sort, licenses, near_duplicates, packing, personal_data, quality,
-                           repeated_passages, token_files, url_filter)
+                           repeated_passages, sentencepieces, token_files, url_filter)
 from salesmart.llm.encoding import tokenizer_path
 from salesmart.llm.storage import settle
 from salesmart.session import new_run_dir
@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def encode_pieces_job(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and a checksum of the text decoded from them."""
+    model = tokenizer_path(name=sentencepieces.PIECE_MODEL)
+    encoded = sentencepieces.encode_documents(read_table(spark, root, "documents"), model)
+    return sentencepieces.decode_documents(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
+        F.sha2("text", 256).alias("text_sha256"))
+
+
 def pack_sequences_job(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document stands in the packed training sequences."""
     docs = read_table(spark, root, "documents")
