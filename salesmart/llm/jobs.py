@@ -81,9 +81,10 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
         return F.array_join(F.transform(
             spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
 
-    counts = [F.size(F.filter("base_spans", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base_spans"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))
 
 

@@ -29,7 +29,7 @@ CORE_SHARE = 0.5
 CHI2_MEDIAN = 3.357
 CHI2_LIMIT = 38.2
 # A group smaller than this has no estimate of its own; only the fixed limits apply to it.
-MIN_GROUP = 50
+MIN_GROUP = 20
 
 
 def let(value: Column, use) -> Column:
