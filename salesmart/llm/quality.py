@@ -22,7 +22,8 @@ GROUP = ["lang", "source"]
 # Statistics of the text alone; length is left out, so long documents are not outliers.
 FEATURES = ["word_length", "symbol_share", "repeated_lines", "repeated_words"]
 # Smallest standard deviation that a feature is given, so that a constant feature has a spread.
-FLOORS = [0.15, 0.15, 0.15, 0.15]
+# Repetition gets a wide one: a header or closing line that stands twice is no fault.
+FLOORS = [0.15, 0.15, 0.5, 0.5]
 CONCENTRATION_STEPS = 4
 CORE_SHARE = 0.5
 # Chi-square quantiles with four degrees of freedom: the median, and one clean document in 10 million.
