@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import pair, slices, word_hashes
+from salesmart.llm.words import mix, pair, slices, word_hashes
 
 WINDOW_WORDS = 20
 # A symbol of round two is known from two words before its start to one behind; its name adds six words.
@@ -105,8 +105,9 @@ def _file_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         start = at - np.repeat(offsets[:-1], sizes)
         repeated = _repeats(windows[at], doc, start)
         heads, counts = _runs(np.diff(at) != 1, np.diff(chosen) != 0, np.diff(repeated))
-        symbol = names[chosen[heads]].view(np.int64)
         sent = ~repeated
+        # Finds need no partner, so they are spread by document instead of heaping up on a common symbol.
+        symbol = np.where(sent[heads], names[chosen[heads]], mix(doc[heads].view(np.uint64))).view(np.int64)
         sizes_sent = np.where(sent[heads], counts * FINGERPRINT_BYTES, 0)
         data = np.ascontiguousarray(windows[at[sent]].view(np.uint8).reshape(-1, 8)[:, :FINGERPRINT_BYTES])
         ends = np.concatenate([[0], np.cumsum(sizes_sent)]).astype(np.int32)
