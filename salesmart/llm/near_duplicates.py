@@ -32,7 +32,7 @@ BRANCHES = 2
 FIRST_LEVEL = 2
 LAST_LEVEL = 4
 TOKENS = 64
-NODE_MEMBERS = 128
+NODE_MEMBERS = 256
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
 NODE_SCHEMA = "node long, doc_id long"
@@ -248,7 +248,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                          .mapInArrow(_branch(1), NODE_SCHEMA), "near-nodes")
         small, large = _small_and_large_nodes(members)
         compared.append(small)
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / NODE_MEMBERS))
+    # Each node deals its members out anew, so the blocks of several nodes link up.
+    part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("members") / NODE_MEMBERS))
     blocks = large.select(F.xxhash64("node", part).alias("node"), "doc_id")
     for nodes in compared:
         blocks = blocks.unionAll(nodes)
