@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,9 @@ def tokenizer_path(folder: str | None = None, name: str = WORD_TOKENIZER) -> str
 
 # Special tokens start with this; a word that holds it is encoded as it stands.
 SPECIAL = "<|"
+# A control character that stands between words; words that hold it are encoded alone.
+SEPARATOR = "\x01"
+WORDS_PER_TEXT = 64
 ASCII_MARKS = r"[!-/:-@\[-`{-~]+"
 
 
@@ -42,6 +44,7 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.separator_id, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts in them (one offset more than texts).
@@ -60,6 +63,30 @@ class WordEncoder:
             bounds = bounds + np.arange(len(bounds))
         return ids, bounds
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32)
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words to a text, told apart afterwards by the id of the separator between them."""
+        alone = [i for i, w in enumerate(words) if SEPARATOR in w]
+        if alone:
+            words = words.copy()
+            odd = self._ids([words[i] for i in alone])
+            for i in alone:
+                words[i] = ""
+        lines = [f" {SEPARATOR} ".join([*words[i:i + WORDS_PER_TEXT], ""])
+                 for i in range(0, len(words), WORDS_PER_TEXT)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._ids(lines)])
+        ends = np.flatnonzero(ids == self.separator_id)
+        ids, bounds = np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))])
+        if alone:
+            runs = np.split(ids, bounds[1:-1])
+            for i, run in zip(alone, odd):
+                runs[i] = run
+            ids, bounds = np.concatenate(runs), np.concatenate([[0], np.cumsum([len(r) for r in runs])])
+        return ids, bounds
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words, split first into a lower-case core and the marks behind it.
 
@@ -70,9 +97,5 @@ class WordEncoder:
         split = pc.if_else(pc.match_substring(words, SPECIAL), words, pc.ascii_lower(split))
         parts = pc.split_pattern(split, " ")
         coded = parts.flatten().dictionary_encode()
-        known = [e.ids for e in self.tokenizer.encode_batch_fast(coded.dictionary.to_pylist(),
-                                                                 add_special_tokens=False)]
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, known), np.int64, len(known)))])
-        pool = np.fromiter(chain.from_iterable(known), np.uint32, int(bounds[-1]))
-        ids, ends = gather(pool, bounds, np.asarray(coded.indices))
+        ids, ends = gather(*self._encode_distinct(coded.dictionary.to_pylist()), np.asarray(coded.indices))
         return ids, ends[np.asarray(parts.offsets)]
