@@ -93,8 +93,12 @@ class WordEncoder:
         The tokenizer lower-cases and always cuts between a letter or digit
         and an ASCII mark, so "Word", "word," and "word" share one encoding.
         """
-        split = pc.replace_substring_regex(words, r"([\p{L}\p{N}])(" + ASCII_MARKS + ")$", r"\1 \2")
-        split = pc.if_else(pc.match_substring(words, SPECIAL), words, pc.ascii_lower(split))
+        split = pc.ascii_lower(pc.replace_substring_regex(
+            words, r"([\p{L}\p{N}])(" + ASCII_MARKS + ")$", r"\1 \2"))
+        special = pc.match_substring(words, SPECIAL)
+        if pc.any(special).as_py():
+            split = pa.array([w if s else x for s, w, x in zip(
+                special.to_pylist(), words.to_pylist(), split.to_pylist())], pa.string())
         parts = pc.split_pattern(split, " ")
         coded = parts.flatten().dictionary_encode()
         ids, ends = gather(*self._encode_distinct(coded.dictionary.to_pylist()), np.asarray(coded.indices))

@@ -113,17 +113,16 @@ def _proposals(text: str, strict: dict) -> Iterator[tuple[str, int, int, bool]]:
             yield kind, *m.span(), _overlaps(m.span(), strict[kind])
 
 
-def _texts_with_marks(batch: pa.RecordBatch) -> list[str | None]:
-    """Texts that hold a digit or an at sign; no pattern matches in others."""
-    texts = batch.column("text")
-    marked = pc.match_substring_regex(pc.fill_null(texts, ""), r"[0-9@]|[(\[]at[)\]]")
-    return pc.if_else(marked, texts, pa.scalar(None, texts.type)).to_pylist()
+def _texts_with_marks(texts: pa.Array) -> list[str]:
+    """Texts that hold a digit or an at sign, and empty ones for the rest, where no pattern matches."""
+    marked = pc.match_substring_regex(pc.fill_null(texts, ""), r"[0-9@]|[(\[]at[)\]]").to_pylist()
+    return [text if m else "" for text, m in zip(texts.to_pylist(), marked)]
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
-        for text in filter(None, _texts_with_marks(batch)):
+        for text in filter(None, _texts_with_marks(batch.column("text"))):
             for kind, start, end, label in _proposals(text, strict_spans(text)):
                 rows.append((KINDS.index(kind), float(label), _features(kind, text, start, end),
                              hash((start, end, len(text), ord(text[start]), ord(text[end - 1])))))
@@ -202,8 +201,8 @@ def find_personal_data(docs: DataFrame, classifiers: dict[str, Classifier] | Non
         as_rows = lambda spans: [{"kind": k, "start": s, "end": e} for k, s, e in spans]
         for batch in slices(batches):
             base, spans, redacted = [], [], batch.column("text").to_pylist()
-            for i, text in enumerate(_texts_with_marks(batch)):
-                strict = strict_spans(text or "")
+            for i, text in enumerate(_texts_with_marks(batch.column("text"))):
+                strict = strict_spans(text)
                 base.append(as_rows((kind, *span) for kind in KINDS for span in strict[kind]))
                 found = _accepted(text, strict, classifiers) if text else []
                 spans.append(as_rows(found))
