@@ -32,7 +32,8 @@ BRANCHES = 2
 FIRST_LEVEL = 2
 LAST_LEVEL = 4
 TOKENS = 64
-NODE_MEMBERS = 256
+# Larger blocks copy fewer rows where a node has to be compared in several.
+NODE_MEMBERS = 512
 
 SET_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
 NODE_SCHEMA = "node long, doc_id long"

@@ -108,7 +108,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = WordEncoder(tokenizer), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
-        for batch in slices(batches, limit=32 << 20):
+        for batch in slices(batches, limit=16 << 20):
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             sizes = np.diff(bounds)
             pieces = -(-sizes // capacity)

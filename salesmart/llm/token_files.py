@@ -59,7 +59,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
-        for segment, batch in enumerate(slices(batches, limit=32 << 20)):
+        for segment, batch in enumerate(slices(batches, limit=16 << 20)):
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             yield pa.record_batch({
                 "part": pa.array([part], pa.int32()), "segment": pa.array([segment], pa.int32()),
