@@ -83,7 +83,7 @@ def round_money(c: Column) -> Column:
 def gross_margin(revenue: Column, price: Column, quantity: Column,
                  cogs_rate: float = COGS_RATE) -> Column:
     """``revenue - price * cogs_rate * quantity`` to the cent; NULL without a price."""
-    rate = F.lit(cogs_rate).cast("decimal(4,2)")
+    rate = F.lit(cogs_rate).cast("decimal(6,4)")
     return round_money(revenue - price * rate * quantity)
 
 

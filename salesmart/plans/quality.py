@@ -118,10 +118,10 @@ def _scd2_findings(dim: DataFrame, dimension: str, key: str) -> DataFrame:
                       F.row_number().over(w).alias("__n"))
     flag = rows.filter(~F.col("_is_current").eqNullSafe(F.col("_valid_to").isNull())) \
         .select(key, F.lit("current_flag").alias("problem"), "_valid_from")
-    overlap = rows.filter((F.col("__n") > 1) & (F.col("__prev_to") > F.col("_valid_from"))) \
+    overlap = rows.filter((F.col("__n") > 1) & (F.col("__prev_to").isNull()
+                                                | (F.col("__prev_to") > F.col("_valid_from")))) \
         .select(key, F.lit("overlap").alias("problem"), "_valid_from")
-    gap = rows.filter((F.col("__n") > 1) & (F.col("__prev_to").isNull()
-                                            | (F.col("__prev_to") < F.col("_valid_from")))) \
+    gap = rows.filter((F.col("__n") > 1) & (F.col("__prev_to") < F.col("_valid_from"))) \
         .select(key, F.lit("gap").alias("problem"), "_valid_from")
     empty = rows.filter(F.col("_valid_to") <= F.col("_valid_from")) \
         .select(key, F.lit("empty_interval").alias("problem"), "_valid_from")
@@ -310,8 +310,8 @@ def _scd2_validity_sql(dim: str, key: str) -> str:
                row_number() OVER (PARTITION BY {key} ORDER BY _valid_from) AS n
         FROM {dim}) r,
     LATERAL (SELECT 'current_flag' AS problem WHERE _is_current IS DISTINCT FROM (_valid_to IS NULL)
-             UNION ALL SELECT 'overlap' WHERE n > 1 AND prev_to > _valid_from
-             UNION ALL SELECT 'gap' WHERE n > 1 AND (prev_to IS NULL OR prev_to < _valid_from)
+             UNION ALL SELECT 'overlap' WHERE n > 1 AND (prev_to IS NULL OR prev_to > _valid_from)
+             UNION ALL SELECT 'gap' WHERE n > 1 AND prev_to < _valid_from
              UNION ALL SELECT 'empty_interval' WHERE _valid_to <= _valid_from)"""
 
 

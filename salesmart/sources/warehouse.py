@@ -9,6 +9,7 @@ on the write itself rather than by a second pass over the data.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,17 +27,22 @@ class Warehouse:
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/warehouse").rstrip("/")
         for layer in LAYERS:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
+                      f"LOCATION '{self.root}/{layer}'")
+
+    def database(self, layer: str) -> str:
+        """The layer's name in the catalog; each root has its own, so warehouses never mix."""
+        return f"{layer}_{hashlib.md5(self.root.encode()).hexdigest()[:12]}"
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name.lower()}"
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(f"{layer}.{name}")
+        return self.spark.table(f"{self.database(layer)}.{name}")
 
     def _register(self, layer: str, name: str, location: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-        self.spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.database(layer)}.{name}")
+        self.spark.sql(f"CREATE TABLE {self.database(layer)}.{name} USING parquet LOCATION '{location}'")
 
     def overwrite(self, df: DataFrame, layer: str, name: str,
                   sort_within: list | None = None) -> DataFrame:
@@ -53,10 +59,10 @@ class Warehouse:
         observed = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append") \
           .parquet(location)
-        if not self.spark.catalog.tableExists(f"{layer}.{name}"):
+        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
             self._register(layer, name, location)
         else:
-            self.spark.catalog.refreshTable(f"{layer}.{name}")
+            self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
         return int(observed.get["rows"])
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:
