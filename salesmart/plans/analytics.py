@@ -13,13 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import TOTAL, money_ratio, month_index, percent, price_tier
+from salesmart.functions import (TOTAL, money_ratio, month_index, parse_iso_timestamp, percent,
+                                 price_tier)
+from salesmart.operators import latest_per_key
 from salesmart.plans.dimensions import (DIM_CUSTOMERS_CTE, DIM_PRODUCTS_CTE, GEOGRAPHY_CTE,
                                         calendar_cte, current_versions)
 from salesmart.plans.facts import FACT_AS_OF_CTE, FACT_ORDERS_CTE
 from salesmart.plans.marts import (COUNTED_SQL, MART_REVENUE_KPIS_SQL, counted_orders,
                                    in_calendar, is_counted, money_ratio_sql, percent_sql)
-from salesmart.plans.staging import STAGED_ORDERS_CTE
+from salesmart.plans.staging import ISO_TS_SQL, STAGED_ORDERS_CTE
 
 CHURN_AS_OF = "2024-12-31"
 CHURN_DAYS = 90
@@ -140,6 +142,40 @@ def revenue_by_payment_method(fact: DataFrame) -> DataFrame:
                           money_ratio(F.col("total_revenue"), F.col("total_orders")))
 
 
+def orders_by_status(staged: DataFrame) -> DataFrame:
+    """Orders and revenue per staged status with their shares, to size returns and cancellations."""
+    per = staged.groupBy("order_status").agg(
+        F.count("order_id").alias("total_orders"),
+        F.sum("revenue").cast(TOTAL).alias("total_revenue"))
+    every = Window.partitionBy()  # a handful of statuses
+    return per.select(
+        "order_status", is_counted().alias("counted"), "total_orders", "total_revenue",
+        percent(F.col("total_orders"), F.sum("total_orders").over(every), unit=1).alias("order_pct"),
+        percent(F.col("total_revenue"), F.sum("total_revenue").over(every).cast(TOTAL))
+        .alias("revenue_pct"))
+
+
+def web_funnel_by_month(events: DataFrame, first_day: str = "2023-01-01",
+                        last_day: str = "2025-12-31") -> DataFrame:
+    """Sessions that reach each event type per month, and their share of the month's sessions."""
+    at = parse_iso_timestamp(F.col("event_ts"))
+    reached = latest_per_key(events, ["event_id"]).select(
+        F.year(at).alias("year"), F.month(at).alias("month"),
+        F.lower(F.trim("event_type")).alias("event_type"), "session_id", at.cast("date").alias("day")) \
+        .filter(F.col("day").between(first_day, last_day) & F.col("event_type").isNotNull()
+                & F.col("session_id").isNotNull()).drop("day").distinct()
+    # One row per session and month: the types it reached are few.
+    sessions = reached.groupBy("year", "month", "session_id").agg(
+        F.collect_list("event_type").alias("types"))
+    counts = sessions.select("year", "month", F.explode(F.array_append("types", F.lit(None))).alias("event_type")) \
+        .groupBy("year", "month", "event_type").agg(F.count("*").alias("sessions"))
+    totals = counts.withColumn("__all", F.max(F.when(F.col("event_type").isNull(), F.col("sessions")))
+                               .over(Window.partitionBy("year", "month")))
+    return totals.filter(F.col("event_type").isNotNull()).select(
+        "year", "month", "event_type", "sessions",
+        percent(F.col("sessions"), F.col("__all"), unit=1).alias("session_pct"))
+
+
 def kpis_by_region_group(mart: DataFrame, geography: DataFrame) -> DataFrame:
     """Monthly mart KPIs rolled up from regions to region groups."""
     geo = F.broadcast(geography.select("geography_key", "region_group"))
@@ -356,6 +392,35 @@ per AS (SELECT payment_method, count(DISTINCT order_id) AS total_orders,
         FROM fact_orders WHERE {COUNTED_SQL} GROUP BY payment_method)
 SELECT *, {money_ratio_sql('total_revenue', 'total_orders')} AS avg_order_value FROM per"""
 
+ORDERS_BY_STATUS_SQL = "WITH " + STAGED_ORDERS_CTE + f""",
+per AS (SELECT order_status, count(*) AS total_orders,
+               CAST(sum(revenue) AS DECIMAL(28,2)) AS total_revenue
+        FROM stg_orders GROUP BY order_status),
+total AS (SELECT CAST(sum(total_orders) AS BIGINT) AS n, CAST(sum(total_revenue) AS DECIMAL(28,2)) AS r FROM per)
+SELECT order_status, coalesce(order_status NOT IN ('RETURNED', 'CANCELLED'), false) AS counted,
+       total_orders, total_revenue, {percent_sql('total_orders', 'n', 1)} AS order_pct,
+       {percent_sql('total_revenue', 'r')} AS revenue_pct
+FROM per, total"""
+
+WEB_FUNNEL_BY_MONTH_SQL = f"""
+WITH latest AS (
+    SELECT *, {ISO_TS_SQL.format(c='event_ts')} AS happened_at FROM web_event_feed
+    WHERE event_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _loaded_at DESC NULLS LAST,
+        customer_id DESC NULLS LAST, product_id DESC NULLS LAST, event_type DESC NULLS LAST,
+        event_ts DESC NULLS LAST, session_id DESC NULLS LAST, device DESC NULLS LAST,
+        page_url DESC NULLS LAST, _source_file DESC NULLS LAST) = 1),
+reached AS (
+    SELECT CAST(year(happened_at) AS INT) AS year, CAST(month(happened_at) AS INT) AS month,
+           lower(trim(event_type)) AS event_type, session_id
+    FROM latest WHERE CAST(happened_at AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2025-12-31'
+      AND event_type IS NOT NULL AND session_id IS NOT NULL),
+months AS (SELECT year, month, count(DISTINCT session_id) AS n FROM reached GROUP BY year, month),
+per AS (SELECT year, month, event_type, count(DISTINCT session_id) AS sessions
+        FROM reached GROUP BY year, month, event_type)
+SELECT year, month, event_type, sessions, {percent_sql('sessions', 'n', 1)} AS session_pct
+FROM per JOIN months USING (year, month)"""
+
 KPIS_BY_REGION_GROUP_SQL = "WITH mart AS (" + MART_REVENUE_KPIS_SQL + ")," + GEOGRAPHY_CTE + f""",
 per AS (SELECT m.year, m.month, g.region_group, CAST(sum(m.total_orders) AS BIGINT) AS total_orders,
                CAST(sum(m.total_revenue) AS DECIMAL(28,2)) AS total_revenue,

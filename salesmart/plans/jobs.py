@@ -96,6 +96,14 @@ def orders_by_region_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.orders_by_region(b.fact_orders, b.dim_geography)
 
 
+def orders_by_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.orders_by_status(_build(spark, root).stg_orders)
+
+
+def web_funnel_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.web_funnel_by_month(read_feed(spark, root, "web_event_feed"))
+
+
 def revenue_by_payment_method_job(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_by_payment_method(_build(spark, root).fact_orders)
 

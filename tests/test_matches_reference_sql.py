@@ -21,6 +21,8 @@ CASES = [
     (jobs.customers_at_churn_risk_job, analytics.CUSTOMERS_AT_CHURN_RISK_SQL),
     (jobs.headline_kpis_job, analytics.HEADLINE_KPIS_SQL),
     (jobs.orders_by_region_job, analytics.ORDERS_BY_REGION_SQL),
+    (jobs.orders_by_status_job, analytics.ORDERS_BY_STATUS_SQL),
+    (jobs.web_funnel_by_month_job, analytics.WEB_FUNNEL_BY_MONTH_SQL),
     (jobs.revenue_by_payment_method_job, analytics.REVENUE_BY_PAYMENT_METHOD_SQL),
     (jobs.kpis_by_region_group_job, analytics.KPIS_BY_REGION_GROUP_SQL),
     (jobs.margin_by_segment_at_order_time_job, analytics.MARGIN_BY_SEGMENT_AT_ORDER_TIME_SQL),
