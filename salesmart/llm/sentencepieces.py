@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -29,6 +30,7 @@ PART = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 END = 0x110000
 # One merge a round is too slow for parts beyond this; they are merged one at a time with a heap.
 LONG_PART = 64
+DECODED_ROWS = 500
 
 
 def code_points(text: str) -> np.ndarray:
@@ -190,9 +192,13 @@ class PieceEncoder:
         ids, bounds = gather(*self._encode_parts(list(codes)), np.array(which))
         return ids, bounds[counts]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids`` without the space that encoding puts in front."""
-        return b"".join([self.bytes[i] for i in ids]).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of consecutive runs of ids, without the space that encoding puts in front."""
+        sizes = np.fromiter(map(len, self.bytes), np.int64, len(self.bytes))
+        pool = np.frombuffer(b"".join(self.bytes), np.uint8)
+        data, ends = gather(pool, np.concatenate([[0], np.cumsum(sizes)]), ids)
+        data, ends = data.tobytes(), ends[bounds].tolist()
+        return [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
 
 
 def _counting(sizes: np.ndarray) -> np.ndarray:
@@ -223,9 +229,13 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
-        for batch in batches:
-            texts = [encoder.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": batch.column("ids"),
-                                   "text": pa.array(texts, pa.string())})
+        for whole in batches:
+            for start in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(start, DECODED_ROWS)
+                ids = batch.column("ids")
+                sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+                texts = encoder.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+                yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": ids,
+                                       "text": pa.array(texts, pa.string())})
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
