@@ -5,7 +5,9 @@ Several independent trees send it down: at each node two of the tokens are
 chosen at random, the same ones for every document there, and their values
 name the child nodes.  Similar documents share most tokens and so keep
 meeting.  Nodes that are small enough are compared exhaustively on full sets;
-larger ones branch on.
+larger ones branch on.  Nodes that are still large after some levels go on
+without branching: documents that merely share a passage part there, while
+their number of rows no longer grows.
 
 Documents with equal sets are one member of the join, so copies cost nothing.
 A node that stays large down to the last level holds near copies of one text.
@@ -26,11 +28,13 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.storage import settle
 from salesmart.llm.words import mix, pair, slices, word_hashes
 
-# Two documents at the similarity limit are missed by one tree with probability 0.03, by all with 1e-6.
+# Levels as (levels, branches).  All trees miss a pair of similarity 0.85 with probability 1e-6 if its node
+# gets small while branching and 6e-6 if it goes on to the last level; at 0.8 that is 1e-5 and 3e-4.
 TREES = 4
-BRANCHES = 2
-FIRST_LEVEL = 2
-LAST_LEVEL = 4
+FIRST_LEVELS = (2, 2)
+NEXT_LEVELS = [(1, 2), (1, 2), (4, 1)]
+# Blocks in which a member of large nodes is first compared; the strays' comparison covers the rest.
+DEALS = 2
 TOKENS = 64
 # Larger blocks copy fewer rows where a node has to be compared in several.
 NODE_MEMBERS = 512
@@ -88,8 +92,8 @@ def _sign(size: int):
     return sign
 
 
-def _branch(levels: int):
-    """Send each ``(node, doc_id, tokens)`` row down ``levels`` levels."""
+def _branch(levels: int, branches: int):
+    """Send each ``(node, doc_id, tokens)`` row down ``levels`` levels, to ``branches`` children at each."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "tokens"):
@@ -98,13 +102,13 @@ def _branch(levels: int):
             row = np.arange(len(node))
             for _ in range(levels):
                 children = []
-                for k in range(BRANCHES):
+                for k in range(branches):
                     # The second choice steps on from the first, so the two differ.
                     step = mix(node) // np.uint64(TOKENS) % np.uint64(TOKENS - 1) + np.uint64(1)
                     choice = (mix(node) + np.uint64(k) * step) % np.uint64(TOKENS)
                     value = tokens[row, choice.astype(np.int64)].astype(np.uint64)
                     children.append(pair(node, value * np.uint64(TOKENS) + choice))
-                node, row = np.concatenate(children), np.tile(row, BRANCHES)
+                node, row = np.concatenate(children), np.tile(row, branches)
             yield pa.record_batch({"node": node.view(np.int64),
                                    "doc_id": batch.column("doc_id").take(pa.array(row))})
 
@@ -239,19 +243,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     tokens = classes.select(F.col("first_id").alias("doc_id"), "tokens")
 
     roots = tokens.select(F.explode(F.array(*(F.lit(t).cast("long") for t in range(TREES)))).alias("node"), "*")
-    members = settle(roots.mapInArrow(_branch(FIRST_LEVEL), NODE_SCHEMA), "near-nodes")
+    members = settle(roots.mapInArrow(_branch(*FIRST_LEVELS), NODE_SCHEMA), "near-nodes")
     small, large = _small_and_large_nodes(members)
     compared = [small]
-    for _ in range(FIRST_LEVEL, LAST_LEVEL):
+    for levels in NEXT_LEVELS:
         if large.isEmpty():
             break
         members = settle(large.drop("members").join(tokens, "doc_id").select("node", "doc_id", "tokens")
-                         .mapInArrow(_branch(1), NODE_SCHEMA), "near-nodes")
+                         .mapInArrow(_branch(*levels), NODE_SCHEMA), "near-nodes")
         small, large = _small_and_large_nodes(members)
         compared.append(small)
     # Each node deals its members out anew, so the blocks of several nodes link up.
+    largest = large.groupBy("doc_id").agg(F.collect_list(F.struct("members", "node")).alias("nodes")).select(
+        "doc_id", F.inline(F.slice(F.sort_array("nodes", asc=False), 1, DEALS)))
     part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("members") / NODE_MEMBERS))
-    blocks = large.select(F.xxhash64("node", part).alias("node"), "doc_id")
+    blocks = largest.select(F.xxhash64("node", part).alias("node"), "doc_id")
     for nodes in compared:
         blocks = blocks.unionAll(nodes)
     blocks = blocks.select(F.col("node").alias("block"), F.lit(True).alias("asks"), "doc_id")
