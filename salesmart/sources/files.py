@@ -9,6 +9,7 @@ re-run of the same files then stamps the same times.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,24 +24,23 @@ _EPOCH = dt.datetime(1970, 1, 1)
 ORDER_CSV_HEADER = ",".join(f.name for f in ORDER_FILE_SCHEMA.fields)
 
 # One CSV field followed by its comma: a double-quoted field ("" is an
-# escaped quote inside it) or an unquoted run without commas.
-CSV_FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
+# escaped quote inside it) or an unquoted run without commas.  The possessive
+# quantifiers keep the matcher from recursing, so a field may have any length.
+CSV_FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 INT_PATTERN = r"^[+-]?\d+$"
 DOUBLE_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _root_path(root: str) -> str:
-    path = root.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    return path
+# Scheme and authority of a file's URI, such as "file:", "hdfs://" or "s3a://bucket".
+URI_PREFIX = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_path(file_path: Column, root: str) -> Column:
-    """A file's path below ``root`` (works for any URI scheme prefix)."""
-    base = _root_path(root) + "/"
-    return F.substring(file_path, F.instr(file_path, base) + len(base), 1 << 30)
+    """A file's path below ``root``, given the file's encoded URI and the root as a URI or plain path."""
+    base = re.sub(URI_PREFIX, "", root).rstrip("/") + "/"
+    # In a URI's path a plus sign stands for itself, but url_decode reads it as a space.
+    path = F.url_decode(F.replace(F.regexp_replace(file_path, URI_PREFIX, ""), F.lit("+"), F.lit("%2B")))
+    return F.substring(path, F.instr(path, base) + len(base), 1 << 30)
 
 
 def file_time(modified: Column) -> Column:
@@ -84,9 +84,14 @@ def read_json(spark: SparkSession, path: str, schema: StructType, root: str | No
 
 
 def json_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """Records of whole JSON files (``value``): one array per file, or JSON Lines."""
-    body = F.trim(F.col("value"))
-    as_array = F.from_json(body, ArrayType(schema))
+    """Records of whole JSON files (``value``): one array per file, or JSON Lines.
+
+    An array that cannot be parsed, such as that of a file cut short, is an
+    error naming the file: its records would otherwise be lost unnoticed.
+    """
+    body = F.regexp_replace("value", r"^\s+", "")
+    broken = F.raise_error(F.concat(F.lit("unreadable JSON array in "), "_source_file"))
+    as_array = F.coalesce(F.from_json(body, ArrayType(schema)), broken.cast(ArrayType(schema)))
     lines = F.filter(F.split(F.col("value"), "\r?\n"), lambda s: F.trim(s) != "")
     as_lines = F.transform(lines, lambda s: F.from_json(s, schema))
     records = F.when(F.startswith(body, F.lit("[")), as_array).otherwise(as_lines)
