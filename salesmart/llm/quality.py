@@ -3,7 +3,8 @@
 Everything is DataFrame expressions, so the statistics never leave the JVM.
 For each language and source a minimum-covariance-determinant estimate finds
 the centre and spread of the tightest half of its documents.  Documents far
-from that centre, by Mahalanobis distance, are rejected.
+from that centre, by Mahalanobis distance, are rejected.  A group too small
+for an estimate is judged by that of its language, or else of the whole corpus.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ CORE_SHARE = 0.5
 # Chi-square quantiles with four degrees of freedom: the median, and one clean document in 10 million.
 CHI2_MEDIAN = 3.357
 CHI2_LIMIT = 38.2
-# A group smaller than this has no estimate of its own; only the fixed limits apply to it.
+# A pool of fewer documents has no estimate; its groups are judged by the next wider pool.
 MIN_GROUP = 20
 
 
@@ -98,9 +99,9 @@ def _squared_distance(centre: str = "centre", spread: str = "spread") -> Column:
 
 
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group: the mean, and the Cholesky factor of the covariance, row by row."""
+    """Per pool: the mean, and the Cholesky factor of the covariance, row by row."""
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
-    moments = rows.groupBy(*GROUP).agg(
+    moments = rows.groupBy("pool").agg(
         *(F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES)),
         *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs))
     for i, j in pairs:
@@ -109,38 +110,52 @@ def _estimate(rows: DataFrame) -> DataFrame:
             rest = rest - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         factor = F.sqrt(F.greatest(rest, F.lit(0.0)) + FLOORS[i] ** 2) if i == j else rest / F.col(f"l{j}{j}")
         moments = moments.withColumn(f"l{i}{j}", factor)
-    return moments.select(*GROUP, F.array(*(f"m{i}" for i in range(len(FEATURES)))).alias("centre"),
+    return moments.select("pool", F.array(*(f"m{i}" for i in range(len(FEATURES)))).alias("centre"),
                           F.array(*(f"l{i}{j}" for i, j in pairs)).alias("spread"))
 
 
 def _match_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Attach each group's estimate; a null language or source is a group like any other."""
+    """Attach each group's columns; a null language or source is a group like any other."""
     groups = groups.select(*(F.col(c).alias(f"of_{c}") for c in GROUP),
                            *(c for c in groups.columns if c not in GROUP))
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in GROUP]
     return rows.join(groups, same, "left").drop(*(f"of_{c}" for c in GROUP))
 
 
+def _pools() -> Column:
+    """The pools that a document belongs to, narrowest first: its group, its language, the corpus."""
+    none = F.lit(None).cast("string")
+    pool = lambda level, lang, source: F.struct(
+        F.lit(level).alias("level"), lang.cast("string").alias("lang"), source.cast("string").alias("source"))
+    return F.array(pool(0, F.col("lang"), F.col("source")), pool(1, F.col("lang"), none), pool(2, none, none))
+
+
+def choose_pools(rows: DataFrame) -> DataFrame:
+    """``lang, source, pool`` for every group: its narrowest pool with enough documents past the limits."""
+    passed = F.sum((~F.col("base_failed")).cast("long")).alias("passed")
+    groups = rows.groupBy(*GROUP).agg(passed).select(*GROUP, "passed", F.explode(_pools()).alias("pool"))
+    enough = groups.groupBy("pool").agg(F.sum("passed").alias("members")).where(
+        F.col("members") >= MIN_GROUP).select("pool")
+    return groups.join(enough, "pool").groupBy(*GROUP).agg(F.min("pool").alias("pool"))
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Centre, spread and distance scale of the tightest half of every large enough group.
+    """Centre, spread and distance scale of the tightest half of every pool.
 
     Starts from medians and repeats concentration steps: keep the nearest half,
     estimate again.  Each step only lowers the covariance determinant.
     """
-    medians = rows.groupBy(*GROUP).agg(
-        F.count("*").alias("members"),
-        F.array(*(F.percentile_approx(f, 0.5) for f in FEATURES)).alias("centre")).where(
-        F.col("members") >= MIN_GROUP).drop("members")
+    medians = rows.groupBy("pool").agg(
+        F.array(*(F.percentile_approx(f, 0.5) for f in FEATURES)).alias("centre"))
     identity = [1.0 if i == j else 0.0 for i in range(len(FEATURES)) for j in range(i + 1)]
     estimate = medians.withColumn("spread", F.array(*map(F.lit, identity)))
     for step in range(CONCENTRATION_STEPS + 1):
         estimate = settle(estimate, "quality-estimate") if step else estimate
-        measured = _match_group(rows, estimate).where(F.col("centre").isNotNull()).withColumn(
-            "distance", _squared_distance())
-        core = measured.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE_SHARE).alias("core"))
+        measured = rows.join(estimate, "pool").withColumn("distance", _squared_distance())
+        core = measured.groupBy("pool").agg(F.percentile_approx("distance", CORE_SHARE).alias("core"))
         if step == CONCENTRATION_STEPS:
-            return _match_group(estimate, core)
-        estimate = _estimate(_match_group(measured.drop("centre", "spread"), core)
+            return estimate.join(core, "pool")
+        estimate = _estimate(measured.drop("centre", "spread").join(core, "pool")
                              .where(F.col("distance") <= F.col("core")))
 
 
@@ -150,15 +165,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     Takes ``doc_id, text, lang, source``; further columns are ignored.
     Returns one row per input row: ``doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, distance, kept``.  A text that is
-    null, empty or under 20 words fails the fixed limits.  ``distance`` is null
-    where the group is too small for an estimate; such rows are kept unless the
-    limits reject them.  Estimates use only documents that pass the limits.
+    null, empty or under 20 words fails the fixed limits.  Estimates use only
+    documents that pass the limits.  ``distance`` is null where the whole corpus
+    has too few of them; such rows are kept unless the limits reject them.
     """
     failed = (F.col("n_words") < MIN_WORDS) | \
         (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = settle(text_statistics(docs).withColumns(
         {"base_failed": failed, **dict(zip(FEATURES, _features()))}), "quality-statistics")
-    estimates = robust_estimates(rows.where(~F.col("base_failed")).select(*GROUP, *FEATURES))
+    pools = settle(choose_pools(rows), "quality-pools")
+    members = rows.where(~F.col("base_failed")).select(F.explode(_pools()).alias("pool"), *FEATURES).join(
+        pools.select("pool").distinct(), "pool", "left_semi")
+    estimates = pools.join(robust_estimates(settle(members, "quality-members")), "pool").drop("pool")
     # The core's largest distance is the median of all; dividing by it makes distances comparable.
     scale = F.greatest(F.col("core") / CHI2_MEDIAN, F.lit(1.0))
     judged = _match_group(rows, estimates).withColumn("distance", _squared_distance() / scale)

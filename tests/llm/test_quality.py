@@ -52,3 +52,14 @@ def test_small_group_nulls_and_empty_table(spark, documents):
     row = spark.createDataFrame([(1, text, None, None)], "doc_id long, text string, lang string, source string")
     assert [(r.distance, r.kept) for r in judge_quality(row).collect()] == [(None, True)]
     assert judge_quality(documents()).count() == 0
+
+
+def test_small_groups_are_judged_by_their_language_or_the_corpus(spark, texts):
+    clean, _, junk = texts
+    rows = [(i, text, "en", f"site {i // 5}") for i, text in enumerate(clean)]
+    rows += [(1000, junk[0], "en", "site 0"), (1001, junk[1], "en", None), (1002, junk[2], "xx", "site 0"),
+             (1003, junk[3], None, None), (1004, clean[0], "xx", "site 0"), (1005, clean[1], None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.doc_id: r for r in judge_quality(table).collect()}
+    assert len(got) == len(rows) and all(r.distance is not None for r in got.values())
+    assert sorted(i for i, r in got.items() if not r.kept) == [1000, 1001, 1002, 1003]
