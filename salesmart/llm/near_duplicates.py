@@ -193,9 +193,10 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
 
 def _small_and_large_nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes with company: small ones, each set of members once, and those above the limit."""
-    nodes = members.groupBy("node").agg(F.count("*").alias("members"),
-                                        F.sum(F.xxhash64("doc_id") % (1 << 40)).alias("who"))
-    small = nodes.where(F.col("members").between(2, NODE_MEMBERS)).groupBy("members", "who").agg(
+    # Two sums with seeds of their own tell sets of members apart; one alone is too short for many sets.
+    who = [F.sum(F.xxhash64(F.lit(seed), "doc_id") % (1 << 40)).alias(f"who_{seed}") for seed in range(2)]
+    nodes = members.groupBy("node").agg(F.count("*").alias("members"), *who)
+    small = nodes.where(F.col("members").between(2, NODE_MEMBERS)).groupBy("members", "who_0", "who_1").agg(
         F.min("node").alias("node"))
     return (members.join(small, "node").select("node", "doc_id"),
             members.join(nodes.where(F.col("members") > NODE_MEMBERS), "node").select(

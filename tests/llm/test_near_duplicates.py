@@ -69,3 +69,11 @@ def test_components_of_chains_and_stars(spark):
     got = {r.id: r.component for r in connected_components(edges).collect()}
     ends = {n for link in links for n in link}
     assert got == {n: c for n, c in lowest_reachable(links, nodes).items() if n in ends}
+
+
+def test_pairs_whose_ids_have_equal_hash_sums_are_both_compared(documents):
+    """The ids are chosen so that the 40-bit hash sums of both pairs are equal."""
+    one, two = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(2003, one), (4374, one + " end"), (1716, two), (2592, two + " end")]
+    got = near.near_duplicates(documents(*rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {2003: 2003, 4374: 2003, 1716: 1716, 2592: 1716}
