@@ -1,8 +1,8 @@
 """Near duplicates by a chosen-path set similarity join.
 
-A document is a set of word shingles with a fixed row of minwise tokens.
-Several independent trees send it down: at each node two of the tokens are
-chosen at random, the same ones for every document there, and their values
+A document is a set of word shingles with a fixed row of minwise tokens for
+each of several independent trees.  They send it down: at each node two of the
+tree's tokens are chosen at random, the same ones for every document there, and their values
 name the child nodes.  Similar documents share most tokens and so keep
 meeting.  Nodes that are small enough are compared exhaustively on full sets;
 larger ones branch on.  Nodes that are still large after some levels go on
@@ -28,14 +28,16 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.storage import settle
 from salesmart.llm.words import mix, pair, slices, word_hashes
 
-# Levels as (levels, branches).  All trees miss a pair of similarity 0.85 with probability 1e-6 if its node
-# gets small while branching and 6e-6 if it goes on to the last level; at 0.8 that is 1e-5 and 3e-4.
-TREES = 4
+# Levels as (levels, branches).  Averaged over the tokens too, all trees miss a pair of similarity 0.85 with
+# probability 6e-8 if its node gets small while branching and 6e-6 if it goes on to the last level; at 0.8
+# that is 2e-6 and 2e-4.  Trees that shared their tokens would miss together, and so far more often.
+TREES = 5
 FIRST_LEVELS = (2, 2)
 NEXT_LEVELS = [(1, 2), (1, 2), (4, 1)]
 # Blocks in which a member of large nodes is first compared; the strays' comparison covers the rest.
 DEALS = 2
-TOKENS = 64
+# Tokens of each tree.
+TOKENS = 24
 # Larger blocks copy fewer rows where a node has to be compared in several.
 NODE_MEMBERS = 512
 
@@ -43,7 +45,9 @@ SET_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, tokens binar
 NODE_SCHEMA = "node long, doc_id long"
 MEMBER_SCHEMA = "block long, asks boolean, doc_id long, shingles binary"
 LINK_SCHEMA = "doc_id long, other_id long"
-FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
+# The lowest bits of a node hold its tree.
+TREE_BITS = np.uint64(7)
+FACTORS = mix(np.arange(1, TREES * TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -78,7 +82,7 @@ def _sign(size: int):
             heads = np.cumsum(sizes[full]) - sizes[full]
             values = np.concatenate([np.zeros(0, np.uint64), *sets])
             prints = np.zeros((2, len(sets)), np.uint64)
-            tokens = np.zeros((len(sets), TOKENS), "<u4")
+            tokens = np.zeros((len(sets), TREES * TOKENS), "<u4")
             if len(full):
                 for k in range(2):
                     prints[k, full] = np.add.reduceat(mix(values + np.uint64(k + 1)), heads)
@@ -97,17 +101,19 @@ def _branch(levels: int, branches: int):
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "tokens"):
-            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<u4").reshape(-1, TOKENS)
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<u4").reshape(
+                -1, TREES * TOKENS)
             node = np.asarray(batch.column("node")).view(np.uint64)
             row = np.arange(len(node))
             for _ in range(levels):
-                children = []
+                children, tree = [], node & TREE_BITS
                 for k in range(branches):
                     # The second choice steps on from the first, so the two differ.
                     step = mix(node) // np.uint64(TOKENS) % np.uint64(TOKENS - 1) + np.uint64(1)
                     choice = (mix(node) + np.uint64(k) * step) % np.uint64(TOKENS)
-                    value = tokens[row, choice.astype(np.int64)].astype(np.uint64)
-                    children.append(pair(node, value * np.uint64(TOKENS) + choice))
+                    value = tokens[row, (tree * np.uint64(TOKENS) + choice).astype(np.int64)].astype(np.uint64)
+                    child = pair(node, value * np.uint64(TOKENS) + choice)
+                    children.append(child & ~TREE_BITS | tree)
                 node, row = np.concatenate(children), np.tile(row, branches)
             yield pa.record_batch({"node": node.view(np.int64),
                                    "doc_id": batch.column("doc_id").take(pa.array(row))})

@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import near_duplicates as near
@@ -77,3 +79,20 @@ def test_pairs_whose_ids_have_equal_hash_sums_are_both_compared(documents):
     rows = [(2003, one), (4374, one + " end"), (1716, two), (2592, two + " end")]
     got = near.near_duplicates(documents(*rows)).collect()
     assert {r.doc_id: r.component_id for r in got} == {2003: 2003, 4374: 2003, 1716: 1716, 2592: 1716}
+
+
+def test_trees_rarely_all_miss_a_similar_pair():
+    """Pairs that agree on each minwise token with probability 0.8, sent down to the last level."""
+    chance, pairs, width = np.random.default_rng(3), 20_000, len(near.FACTORS)
+    left, other = chance.integers(0, 1 << 32, (2, pairs, width), dtype=np.uint32)
+    ends = []
+    for tokens in (left, np.where(chance.random((pairs, width)) < 0.8, left, other)):
+        rows = pa.array([t.tobytes() for t in tokens], pa.binary())
+        node, doc_id = np.repeat(np.arange(near.TREES), pairs), np.tile(np.arange(pairs), near.TREES)
+        for levels in [near.FIRST_LEVELS, *near.NEXT_LEVELS]:
+            batch = pa.record_batch({"node": node, "doc_id": doc_id, "tokens": rows.take(pa.array(doc_id))})
+            parts = list(near._branch(*levels)(iter([batch])))
+            node, doc_id = (np.concatenate([np.asarray(p.column(c)) for p in parts]) for c in ("node", "doc_id"))
+        ends.append(near.pair(node.view(np.uint64), doc_id.astype(np.uint64)))
+    met = np.unique(doc_id[np.isin(ends[1], ends[0])])
+    assert pairs - len(met) <= 20
