@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (content_sort, licenses, near_duplicates, packing, personal_data, quality,
-                           repeated_passages, sentencepieces, token_files, url_filter)
+                           repeated_passages, sentencepieces, token_alignment, token_files, url_filter)
 from salesmart.llm.encoding import tokenizer_path
 from salesmart.llm.storage import settle
 from salesmart.session import new_run_dir
@@ -109,3 +109,10 @@ def filter_urls_job(spark: SparkSession, root: str) -> DataFrame:
     """Block or allow every page by URL rules and by the aliases it declares."""
     rules = spark.createDataFrame(URL_RULES, url_filter.RULE_SCHEMA)
     return url_filter.filter_urls(read_table(spark, root, "pages"), rules)
+
+
+def align_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common their links are."""
+    return token_alignment.align_tokens(
+        read_table(spark, root, "documents"), tokenizer_path(name=token_alignment.BYTE_TOKENIZER),
+        tokenizer_path(name=sentencepieces.PIECE_MODEL))
