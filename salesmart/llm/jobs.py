@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (content_sort, licenses, near_duplicates, packing, personal_data, quality,
-                           repeated_passages, sentencepieces, token_alignment, token_files, url_filter)
+from salesmart.llm import (contamination, content_sort, licenses, near_duplicates, packing, personal_data,
+                           quality, repeated_passages, sentencepieces, token_alignment, token_files, url_filter)
 from salesmart.llm.encoding import tokenizer_path
 from salesmart.llm.storage import settle
 from salesmart.session import new_run_dir
@@ -116,3 +116,12 @@ def align_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     return token_alignment.align_tokens(
         read_table(spark, root, "documents"), tokenizer_path(name=token_alignment.BYTE_TOKENIZER),
         tokenizer_path(name=sentencepieces.PIECE_MODEL))
+
+
+def benchmark_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    found = contamination.find_benchmark_text(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
