@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (contamination, content_sort, licenses, near_duplicates, packing, personal_data,
-                           quality, repeated_passages, sentencepieces, token_alignment, token_files, url_filter)
+from salesmart.llm import (contamination, content_sort, hard_negatives, licenses, near_duplicates, packing,
+                           personal_data, quality, repeated_passages, sentencepieces, token_alignment, token_files, url_filter)
 from salesmart.llm.encoding import tokenizer_path
 from salesmart.llm.storage import settle
 from salesmart.session import new_run_dir
@@ -125,3 +125,16 @@ def benchmark_text_job(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def hard_negatives_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, scored on components in steps of 1/256.
+
+    The labels of a seventh of the rows are moved on by one, which gives each
+    label rows that lie among those of another.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, root, "embeddings").where(finite).select(
+        "vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
