@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import dimensions, facts, marts, staging
+from salesmart.schemas import RAW_TABLES
 from salesmart.sources import read_feed
 
 
@@ -33,6 +34,11 @@ class StarBuild:
                    read_feed(spark, root, "customer_feed"),
                    read_feed(spark, root, "product_feed"), **kw)
 
+    @classmethod
+    def from_raw(cls, warehouse, **kw) -> "StarBuild":
+        """A build over the warehouse's raw tables, which batch loads and streams fill."""
+        return cls(warehouse.spark, *(warehouse.table("raw", RAW_TABLES[feed]) for feed in ("orders", "customers", "products")), **kw)
+
     def materialize(self, warehouse) -> "StarBuild":
         """Publish staging views and write dimensions, fact and mart, in dependency order.
 

@@ -22,9 +22,14 @@ def _stamp(df: DataFrame, loaded_at: Column) -> DataFrame:
     return df.withColumn("_loaded_at", loaded_at.cast("timestamp_ntz"))
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Fit rows to a raw table's layout by column name, casting each column."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def conform(df: DataFrame, schema: StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Fit rows to a table's layout by column name, casting each column.
+
+    A column that ``df`` lacks gets its default, or NULL; further columns are left out.
+    """
+    missing = {f.name: F.lit(None) for f in schema.fields if f.name not in df.columns} | {
+        name: value for name, value in (defaults or {}).items() if name not in df.columns}
+    return df.select(*[missing.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 # The raw order layout with order_date still text: duplicates are compared on the file's text.

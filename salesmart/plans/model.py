@@ -21,6 +21,11 @@ def model_build_run(spark: SparkSession, root: str, warehouse: Warehouse | None
     return sort_by_period(build.mart_revenue_kpis)
 
 
+def build_from_raw(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the model from the warehouse's own raw tables, with all that was loaded or streamed into them."""
+    return sort_by_period(StarBuild.from_raw(warehouse).materialize(warehouse).mart_revenue_kpis)
+
+
 def _count(df: DataFrame, check: str, scope=None) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(check).alias("check_name"), F.lit(scope).cast("string").alias("scope"),

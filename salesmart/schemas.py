@@ -72,6 +72,10 @@ RAW_TABLES = {
     "events": "RAW_WEB_EVENTS",
 }
 
+# Quarantines of the raw layer: JSON records and order CSV lines that could not be loaded.
+REJECTED_RECORDS = "REJECTED_RECORDS"
+REJECTED_ORDER_LINES = "REJECTED_ORDER_LINES"
+
 # The key every raw feed must carry (rows without it are never loaded).
 REQUIRED_COLUMNS = {
     "order_feed": ["order_id"],

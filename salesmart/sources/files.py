@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.functions import ISO_DATETIME_PATTERN, parse_iso_timestamp
 from salesmart.schemas import ORDER_FILE_SCHEMA
@@ -27,6 +27,9 @@ ORDER_CSV_HEADER = ",".join(f.name for f in ORDER_FILE_SCHEMA.fields)
 # escaped quote inside it) or an unquoted run without commas.  The possessive
 # quantifiers keep the matcher from recursing, so a field may have any length.
 CSV_FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
+# One flat JSON object of a damaged array.  A broken one ends where the next begins, or with the file.
+JSON_OBJECT_PATTERN = r'\{(?:[^"{}]++|"(?:[^"\\]++|\\.)*+(?:"|\z))*+(?:\}|(?=\{)|\z)'
+BROKEN_RECORD = "_broken_record"
 INT_PATTERN = r"^[+-]?\d+$"
 DOUBLE_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -66,37 +69,70 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, root: str | Non
     return with_file_columns(df, root or path)
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType, root: str | None = None,
+def read_json(spark: SparkSession, path: str, schema: StructType | None = None, root: str | None = None,
               layout: str = "auto", recursive: bool = True) -> DataFrame:
-    """JSON records with a given schema, as JSON Lines, one array per file, or either.
+    """The intact records of JSON files; :func:`parse_json_records` also gives the broken ones.
 
-    ``lines`` and ``array`` use Spark's JSON reader (lines are splittable;
-    an array file is read whole).  ``auto`` reads each file whole and decides
-    by its first character, so one folder may mix both layouts.
+    Fields are matched by name, in any order.  Without a ``schema`` the files'
+    own fields are found first, over every record, and read as text.
+    """
+    records = json_records(spark, path, root, layout, recursive)
+    if schema is None:
+        schema = StructType([StructField(name, StringType()) for name in json_fields(records)])
+    return parse_json_records(records, schema).where(F.col(BROKEN_RECORD).isNull()).drop(BROKEN_RECORD)
+
+
+def json_records(spark: SparkSession, path: str, root: str | None = None, layout: str = "auto",
+                 recursive: bool = True) -> DataFrame:
+    """The text of every record (``record``) with its file's columns.
+
+    ``lines`` reads JSON Lines, one record a line, and splits large files
+    between tasks.  ``auto`` and ``array`` read each file whole and take it as
+    an array if it starts with a bracket, so one folder may mix both layouts.
     """
     reader = spark.read.option("recursiveFileLookup", recursive)
-    if layout in ("lines", "array"):
-        df = reader.schema(schema).option("multiLine", layout == "array").json(path)
-        return with_file_columns(df, root or path)
-    whole = reader.format("text").option("wholetext", True).load(path)
-    text = with_file_columns(whole, root or path)
-    return json_records(text, schema)
+    return records_of_text(with_file_columns(json_text(reader, layout).load(path), root or path), layout)
+
+
+def json_text(reader, layout: str):
+    """A batch or stream reader for the text that :func:`records_of_text` cuts into records."""
+    whole = layout != "lines"
+    return reader.format("text").option("wholetext", whole).option("lineSep", "\n")
 
 
-def json_records(files: DataFrame, schema: StructType) -> DataFrame:
-    """Records of whole JSON files (``value``): one array per file, or JSON Lines.
+def records_of_text(text: DataFrame, layout: str = "auto") -> DataFrame:
+    """Cut lines or whole files (``value``) into the text of their records."""
+    if layout == "lines":
+        pieces = F.array("value")
+    else:
+        # An array that was cut short can't be parsed; its records are then found by their braces.
+        objects = F.coalesce(F.from_json("value", "array<string>"),
+                             F.regexp_extract_all("value", F.lit(JSON_OBJECT_PATTERN), 0))
+        pieces = F.when(F.col("value").rlike(r"\A\s*\["), objects).otherwise(F.split("value", "\n"))
+    records = text.select(F.explode(pieces).alias("record"), "_source_file", "_file_time")
+    return records.where(~F.col("record").rlike(r"\A\s*\z"))
 
-    An array that cannot be parsed, such as that of a file cut short, is an
-    error naming the file: its records would otherwise be lost unnoticed.
+
+def json_fields(records: DataFrame) -> list[str]:
+    """The names of all fields that any record has, in alphabetical order."""
+    names = records.select(F.explode(F.json_object_keys("record")).alias("name")).distinct()
+    return sorted(row["name"] for row in names.collect())
+
+
+def parse_json_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Records as columns of ``schema``; one that can't be parsed has its text in ``_broken_record``.
+
+    Values are read as text first, so a value of another type costs its own
+    field, which becomes NULL, and not the record.
     """
-    body = F.regexp_replace("value", r"^\s+", "")
-    broken = F.raise_error(F.concat(F.lit("unreadable JSON array in "), "_source_file"))
-    as_array = F.coalesce(F.from_json(body, ArrayType(schema)), broken.cast(ArrayType(schema)))
-    lines = F.filter(F.split(F.col("value"), "\r?\n"), lambda s: F.trim(s) != "")
-    as_lines = F.transform(lines, lambda s: F.from_json(s, schema))
-    records = F.when(F.startswith(body, F.lit("[")), as_array).otherwise(as_lines)
-    rows = files.select(F.explode(records).alias("r"), "_source_file", "_file_time")
-    return rows.select("r.*", "_source_file", "_file_time")
+    text = StructType([StructField(f.name, StringType()) for f in schema.fields] + [StructField(BROKEN_RECORD, StringType())])
+    parsed = records.select(
+        F.from_json("record", text, {"columnNameOfCorruptRecord": BROKEN_RECORD}).alias("r"), "record", "_source_file", "_file_time")
+    # Text that is no object at all, such as a bare number, gives NULL or no field.
+    is_object = F.col("record").rlike(r"\A\s*\{")
+    broken = F.when(F.col("r").isNull() | ~is_object, F.col("record")).otherwise(F.col(f"r.{BROKEN_RECORD}"))
+    return parsed.select(*[F.col("r").getField(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+                         broken.alias(BROKEN_RECORD), "_source_file", "_file_time")
 
 
 def _unquote(field: Column) -> Column:
@@ -114,34 +150,28 @@ def split_csv_line(line: Column) -> Column:
 
 def csv_lines(spark: SparkSession, path: str, root: str | None = None,
               recursive: bool = True) -> DataFrame:
-    """Every line of every CSV file with its 1-based number (files are read whole)."""
-    text = (spark.read.format("text").option("recursiveFileLookup", recursive)
-            .option("wholetext", True).load(path))
-    return lines_of_files(with_file_columns(text, root or path))
+    """Every line of every CSV file; large files are split between tasks."""
+    text = spark.read.format("text").option("recursiveFileLookup", recursive).option("lineSep", "\n").load(path)
+    return lines_of_text(with_file_columns(text, root or path))
 
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole-file rows (``value``) into numbered lines, without any shuffle."""
-    pieces = files.select("_source_file", "_file_time",
-                          F.split(F.col("value"), "\r?\n").alias("__lines"))
-    exploded = pieces.select("_source_file", "_file_time", F.size("__lines").alias("__n"),
-                             F.posexplode("__lines").alias("pos", "line"))
-    # A final newline leaves one empty trailing piece, which is not a line.
-    trailing = (F.col("pos") == F.col("__n") - 1) & (F.col("line") == "")
-    return exploded.filter(~trailing).select(
-        "_source_file", "_file_time", (F.col("pos") + 1).alias("line_no"), "line")
+def lines_of_text(text: DataFrame) -> DataFrame:
+    """Lines (``value``) without the carriage return that some files end them with."""
+    return text.select("_source_file", "_file_time", F.regexp_replace("value", "\r$", "").alias("line"))
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Classify data lines of order CSV files and type the accepted ones.
 
-    Input: ``_source_file``, ``_file_time``, ``line_no``, ``line``.  Line 1
-    (the header) and blank lines are skipped.  Output adds ``reason``: NULL
-    for an accepted line, else ``field_count``, ``missing_order_id`` or
-    ``bad_value`` (the first that applies), and the typed fields.
+    Input: ``_source_file``, ``_file_time``, ``line``.  Blank lines and
+    headers are skipped; a header is known by its first field, so lines can be
+    read in any order.  Output adds ``reason``: NULL for an accepted line,
+    else ``field_count``, ``missing_order_id`` or ``bad_value`` (the first
+    that applies), and the typed fields.
     """
-    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-    fields = data.withColumn("__f", split_csv_line(F.col("line")))
+    fields = lines.filter(F.col("line") != "").withColumn("__f", split_csv_line(F.col("line")))
+    header = F.get(F.col("__f"), 0).eqNullSafe(F.lit(ORDER_FILE_SCHEMA.fields[0].name))
+    fields = fields.filter(~header)
     f = [F.get(F.col("__f"), i) for i in range(len(ORDER_FILE_SCHEMA.fields))]
     n = F.size("__f")
     typed = {
@@ -161,13 +191,17 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     cols = [typed.get(fld.name, f[i]).alias(fld.name)
             for i, fld in enumerate(ORDER_FILE_SCHEMA.fields)]
     return fields.select(*cols, F.col("_file_time").alias("_loaded_at"), "_source_file",
-                         "line_no", "line", reason.alias("reason"))
+                         "line", reason.alias("reason"))
 
 
 def tolerant_order_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split order CSV lines into (accepted typed rows, rejected lines with a reason)."""
-    parsed = parse_order_lines(lines)
-    accepted = parsed.filter(F.col("reason").isNull()).drop("line_no", "line", "reason")
+    return split_order_lines(parse_order_lines(lines))
+
+
+def split_order_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected lines of :func:`parse_order_lines`."""
+    accepted = parsed.filter(F.col("reason").isNull()).drop("line", "reason")
     rejected = parsed.filter(F.col("reason").isNotNull()).select(
         F.col("_source_file").alias("file_name"), "line", "reason")
     return accepted, rejected
@@ -179,6 +213,6 @@ def count_records(df: DataFrame, feed: str) -> DataFrame:
         F.lit(feed).alias("feed"), F.col("_source_file").alias("source_file"), "records")
 
 
-__all__ = ["CSV_FIELD_PATTERN", "ISO_DATETIME_PATTERN", "ORDER_CSV_HEADER", "count_records",
-           "csv_lines", "file_time", "lines_of_files", "parse_order_lines", "read_csv",
-           "read_json", "relative_path", "split_csv_line", "tolerant_order_load"]
+__all__ = ["BROKEN_RECORD", "CSV_FIELD_PATTERN", "ISO_DATETIME_PATTERN", "ORDER_CSV_HEADER", "count_records",
+           "csv_lines", "file_time", "json_fields", "json_records", "parse_json_records", "parse_order_lines",
+           "read_csv", "read_json", "relative_path", "split_csv_line", "tolerant_order_load"]

@@ -2,8 +2,8 @@
 
 Parquet has no MERGE and no atomic overwrite, so a full rebuild writes a
 new build folder and only then repoints the catalog table at it: a failed
-build leaves the previous table readable.  Appends add files to the table's
-folder.  Every write reports the rows it wrote, counted by an observation
+build leaves the previous table readable.  Each append adds a folder of its own to the
+table.  Every write reports the rows it wrote, counted by an observation
 on the write itself rather than by a second pass over the data.
 """
 
@@ -40,6 +40,9 @@ class Warehouse:
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(f"{self.database(layer)}.{name}")
 
+    def has(self, layer: str, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database(layer)}.{name}")
+
     def _register(self, layer: str, name: str, location: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.database(layer)}.{name}")
         self.spark.sql(f"CREATE TABLE {self.database(layer)}.{name} USING parquet LOCATION '{location}'")
@@ -53,16 +56,21 @@ class Warehouse:
         self._register(layer, name, location)
         return self.table(layer, name)
 
-    def append(self, df: DataFrame, layer: str, name: str) -> int:
-        """Append rows to a table and return how many rows were written."""
-        location = self.path(layer, name)
+    def append(self, df: DataFrame, layer: str, name: str, load_id: str | None = None) -> int:
+        """Append rows to a table as one load and return how many were written.
+
+        Every load has a folder of its own.  A load that is tried again under
+        the same ``load_id`` replaces its earlier attempt, so a retried stream
+        batch leaves no row twice.
+        """
         observed = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("append") \
-          .parquet(location)
-        if not self.spark.catalog.tableExists(f"{self.database(layer)}.{name}"):
-            self._register(layer, name, location)
+        df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
+          .parquet(f"{self.path(layer, name)}/load-{load_id or uuid.uuid4().hex}")
+        table = f"{self.database(layer)}.{name}"
+        if self.has(layer, name):
+            self.spark.catalog.refreshTable(table)
         else:
-            self.spark.catalog.refreshTable(f"{self.database(layer)}.{name}")
+            self.spark.catalog.createTable(table, self.path(layer, name), "parquet", df.schema, recursiveFileLookup="true")
         return int(observed.get["rows"])
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:

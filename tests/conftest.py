@@ -34,3 +34,9 @@ def small_root():
 @pytest.fixture(scope="session")
 def mid_root():
     return f"{data_dir()}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_root():
+    """A copy of the tables with extra nulls, repeated rows and repeated keys, beside the sized ones."""
+    return f"{data_dir()}/odd"

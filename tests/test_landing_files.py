@@ -2,14 +2,14 @@
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from salesmart.plans.history import replay_loads
-from salesmart.schemas import CUSTOMER_FILE_SCHEMA
-from salesmart.sources import read_feed
-from salesmart.sources.files import read_json, split_csv_line
-from salesmart.sources.landing import scan_landing_zone
+from salesmart.schemas import RAW_WEB_EVENTS_SCHEMA
+from salesmart.session import new_run_dir
+from salesmart.sources import Warehouse, read_feed
+from salesmart.sources.files import ORDER_CSV_HEADER, csv_lines, split_csv_line, tolerant_order_load
+from salesmart.sources.landing import ingest_evolving_files, load_report, run_ingest_job, scan_landing_zone
 
 
 def test_a_quoted_field_may_be_long(spark):
@@ -28,14 +28,59 @@ def test_files_below_a_root_with_spaces_are_all_listed(spark, tmp_path):
         assert found == {("products/day 1/full.csv", 1), ("products/day 1/header.csv", 0)}
 
 
-def test_json_arrays_after_a_newline_are_read_and_cut_ones_reported(spark, tmp_path):
-    text = json.dumps([{"customer_id": "C1"}, {"customer_id": "C2"}], indent=2)
-    (tmp_path / "a.json").write_text("\n" + text)
-    ids = lambda: sorted(r.customer_id for r in read_json(spark, str(tmp_path), CUSTOMER_FILE_SCHEMA).collect())
-    assert ids() == ["C1", "C2"]
-    (tmp_path / "b.json").write_text(text[:-20])
-    with pytest.raises(Exception, match="unreadable JSON array in b.json"):
-        ids()
+def test_damaged_json_costs_only_the_broken_records(spark, tmp_path):
+    """A cut array, a cut line and text that is no record are reported; everything else loads."""
+    ids = lambda *names: [{"customer_id": n, "last_name": 'a "quoted" {name}'} for n in names]
+    folder = tmp_path / "customers"
+    folder.mkdir()
+    (folder / "whole.json").write_text("\n" + json.dumps(ids("C1", "C2"), indent=2))
+    (folder / "cut.json").write_text(json.dumps(ids("C3", "C4", "C5"))[:-20])
+    (folder / "middle.json").write_text('[{"customer_id": "C6"}, {"customer_id": "C, {"customer_id": "C7"}]')
+    (folder / "lines.json").write_text('{"customer_id": "C8"}\n{"customer_id": "C9", "ema\n\n17\n{"is_active": "x", "customer_id": "C10"}')
+    for layout in ("auto", "lines"):
+        wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+        if layout == "lines":
+            for name in ("whole", "cut", "middle"):
+                (folder / f"{name}.json").unlink()
+        run_ingest_job(spark, str(tmp_path), wh, feeds=("customers",), json_layout=layout)
+        loaded = {r.customer_id for r in wh.table("raw", "RAW_CUSTOMERS").collect()}
+        broken = sorted((r._source_file, r.record) for r in wh.table("raw", "REJECTED_RECORDS").collect())
+        of_lines = [("customers/lines.json", "17"), ("customers/lines.json", '{"customer_id": "C9", "ema')]
+        if layout == "lines":
+            assert loaded == {"C8", "C10"} and broken == of_lines
+            continue
+        assert {"C1", "C2", "C3", "C4", "C8", "C10"} <= loaded and not {"C5", "C9"} & loaded
+        assert set(of_lines) < set(broken) and ("customers/cut.json", json.dumps(ids("C5"))[1:-20]) in broken
+        assert any(file == "customers/middle.json" for file, _ in broken)
+        report = {r._source_file: (r.rows, r.rejected) for r in load_report(wh, "customers").collect()}
+        assert report["customers/whole.json"] == (2, 0) and report["customers/cut.json"] == (2, 1)
+
+
+def test_files_with_other_fields_load_together(spark, tmp_path):
+    folder = tmp_path / "events"
+    folder.mkdir()
+    (folder / "a.json").write_text('{"device": "12", "event_id": "E1", "new_field": {"x": [1]}}\n')
+    (folder / "b.json").write_text('{"event_id": "E2", "product_id": "P1", "event_ts": "2024-01-01"}\n{"page_url": "/"}\n')
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    assert [ingest_evolving_files(spark, str(tmp_path), "events", wh) for _ in range(2)] == [2, 2]
+    raw = wh.table("raw", "RAW_WEB_EVENTS")
+    assert raw.schema.fieldNames() == RAW_WEB_EVENTS_SCHEMA.fieldNames()
+    rows = {(r.event_id, r.product_id, r.device, str(r.event_ts)) for r in raw.collect()}
+    assert raw.count() == 4 and rows == {("E1", "UNKNOWN", "12", "None"), ("E2", "P1", None, "2024-01-01 00:00:00")}
+
+
+def test_one_large_order_file_is_read_by_several_tasks(spark, tmp_path):
+    line = "O{},C1,P1,2024-01-05,1,10.0,,10.0,shipped,Europe,card"
+    (tmp_path / "big.csv").write_text("\r\n".join([ORDER_CSV_HEADER, *map(line.format, range(2000)), "short,line", ""]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 20_000)
+    try:
+        lines = csv_lines(spark, str(tmp_path))
+        accepted, rejected = tolerant_order_load(lines)
+        assert lines.rdd.getNumPartitions() > 3
+        assert accepted.count() == 2000 and [r.line for r in rejected.collect()] == ["short,line"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
 def test_a_stopped_replay_resumes_after_its_last_committed_step(spark, small_root, tmp_path):

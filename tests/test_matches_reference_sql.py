@@ -47,9 +47,8 @@ def test_job_equals_reference_sql(spark, small_root, job, sql):
     assert oracle.diff(job(spark, small_root), sql, small_root) == ""
 
 
-def test_odd_tables_match(spark):
+def test_odd_tables_match(spark, odd_root):
     """The copy with extra nulls, repeated rows and repeated keys gives the same answers."""
-    from conftest import data_dir
-    root = f"{data_dir()}/odd"
+    root = odd_root
     for job, sql in CASES[:8]:
         assert oracle.diff(job(spark, root), sql, root) == "", job.__name__

@@ -12,14 +12,14 @@ from salesmart.streaming import ingest
 
 def test_file_a_month_older_than_the_newest_is_loaded_once(spark, tmp_path):
     header = ",".join(PRODUCT_FILE_SCHEMA.fieldNames())
-    table, checkpoint = new_run_dir(spark, "late"), new_run_dir(spark, "late-checkpoint")
+    wh, checkpoint = Warehouse(spark, new_run_dir(spark, "late")), new_run_dir(spark, "late-checkpoint")
     for days_old, name in ((0, "new"), (31, "late")):
         path = tmp_path / f"{name}.csv"
         path.write_text(f"{header}\nP_{name}{',' * header.count(',')}\n")
         stamp = time.time() - days_old * 86400
         os.utime(path, (stamp, stamp))
-        ingest.incremental_ingest(spark, "products", str(tmp_path), table, checkpoint).awaitTermination()
-    got = [r.product_id for r in ingest.read_batched_table(spark, table).collect()]
+        ingest.incremental_ingest(spark, "products", str(tmp_path), wh, checkpoint).awaitTermination()
+    got = [r.product_id for r in wh.table("raw", "RAW_PRODUCTS").collect()]
     assert sorted(got) == ["P_late", "P_new"]
 
 
@@ -37,3 +37,9 @@ def test_open_earlier_version_is_an_overlap(spark):
         UNION ALL SELECT 'a', timestamp_ntz'2024-02-01', NULL, true""")
     problems = {value for row in _scd2_findings(dim, "d", "id").collect() for value in row}
     assert "overlap" in problems and "gap" not in problems
+
+
+def test_a_load_tried_again_replaces_itself(spark):
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    assert [wh.append(spark.range(n), "raw", "ROWS", load) for n, load in ((3, "a"), (5, "b"), (4, "a"), (0, None))] == [3, 5, 4, 0]
+    assert wh.table("raw", "ROWS").count() == 9
