@@ -8,7 +8,7 @@ are not: only the key's own NULL test is (it cannot change any choice).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import (date_key, date_of, full_name, parse_iso_timestamp, title_case,
@@ -29,8 +29,8 @@ def order_is_valid(customer_id="customer_id", product_id="product_id",
             & (to_money(F.col(revenue)) > 0) & (F.col(quantity) > 0))
 
 
-def clean_orders(latest: DataFrame) -> DataFrame:
-    """Typed, normalised order columns of raw order rows."""
+def clean_orders(latest: DataFrame, *others: Column) -> DataFrame:
+    """Typed, normalised order columns of raw order rows, followed by ``others``."""
     order_date = date_of(parse_iso_timestamp(F.col("order_date")))
     return latest.select(
         "order_id", "customer_id", "product_id",
@@ -44,7 +44,7 @@ def clean_orders(latest: DataFrame) -> DataFrame:
         trim_upper(F.col("order_status")).alias("order_status"),
         trim_upper(F.col("shipping_region")).alias("shipping_region"),
         trim_lower(F.col("payment_method")).alias("payment_method"),
-        F.col("_loaded_at").cast("timestamp_ntz").alias("_loaded_at"))
+        F.col("_loaded_at").cast("timestamp_ntz").alias("_loaded_at"), *others)
 
 
 def stg_orders(order_feed: DataFrame) -> DataFrame:
