@@ -190,8 +190,7 @@ def order_rules() -> list[tuple[str, Column]]:
     return [
         ("missing_customer", F.col("customer_id").isNull()),
         ("missing_product", F.col("product_id").isNull()),
-        ("bad_revenue", F.coalesce(~(F.col("revenue").try_cast("decimal(18,2)") > 0),
-                                   F.lit(True))),
+        ("bad_revenue", F.col("revenue").isNull() | (F.col("revenue") <= 0)),
         ("bad_quantity", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
     ]
 
@@ -260,7 +259,7 @@ WHERE trim(price_tier) IS DISTINCT FROM expected_tier"""
 
 ORDERS_DROPPED_BY_STAGING_SQL = "WITH " + LATEST_ORDER_ROWS_CTE + """,
 valid AS (SELECT order_id, bool_or(customer_id IS NOT NULL AND product_id IS NOT NULL
-                               AND CAST(revenue AS DECIMAL(18,2)) > 0 AND quantity > 0)
+                               AND revenue > 0 AND quantity > 0)
                    AS older_valid
           FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id)
 SELECT l.order_id, r.reason, coalesce(v.older_valid, false) AS older_valid, l._loaded_at
@@ -269,7 +268,7 @@ JOIN valid v ON v.order_id = l.order_id
 CROSS JOIN LATERAL (SELECT CASE
         WHEN l.customer_id IS NULL THEN 'missing_customer'
         WHEN l.product_id IS NULL THEN 'missing_product'
-        WHEN l.revenue IS NULL OR NOT CAST(l.revenue AS DECIMAL(18,2)) > 0 THEN 'bad_revenue'
+        WHEN l.revenue IS NULL OR NOT l.revenue > 0 THEN 'bad_revenue'
         WHEN l.quantity IS NULL OR l.quantity <= 0 THEN 'bad_quantity' END AS reason) r
 WHERE r.reason IS NOT NULL"""
 

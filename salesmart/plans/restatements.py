@@ -81,7 +81,7 @@ staged AS (
            CAST(revenue AS DECIMAL(18,2)) AS revenue, upper(trim(order_status)) AS order_status
     FROM known
     WHERE rn = 1 AND customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0
-      AND CAST(revenue AS DECIMAL(18,2)) > 0),
+      AND revenue > 0),
 totals AS (
     SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, known_month, count(*) AS total_orders,
            CAST(sum(revenue) AS DECIMAL(28,2)) AS total_revenue

@@ -26,7 +26,7 @@ def order_is_valid(customer_id="customer_id", product_id="product_id",
                    revenue="revenue", quantity="quantity"):
     """Staging's rule for a usable order row: ids present, positive revenue and quantity."""
     return (F.col(customer_id).isNotNull() & F.col(product_id).isNotNull()
-            & (to_money(F.col(revenue)) > 0) & (F.col(quantity) > 0))
+            & (F.col(revenue) > 0) & (F.col(quantity) > 0))
 
 
 def clean_orders(latest: DataFrame, *others: Column) -> DataFrame:
@@ -120,7 +120,7 @@ stg_orders AS (
     FROM (SELECT *, CAST(""" + ISO_TS_SQL.format(c="order_date") + """ AS DATE) AS od
           FROM latest_order_rows)
     WHERE customer_id IS NOT NULL AND product_id IS NOT NULL
-      AND CAST(revenue AS DECIMAL(18,2)) > 0 AND quantity > 0)"""
+      AND revenue > 0 AND quantity > 0)"""
 
 STAGED_ORDERS_SQL = "WITH " + STAGED_ORDERS_CTE + "\nSELECT * FROM stg_orders"
 

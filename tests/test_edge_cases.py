@@ -34,6 +34,12 @@ def test_newest_invalid_row_drops_the_order(spark):
     assert stg.count() == 0
 
 
+def test_revenue_is_judged_before_it_is_rounded(spark):
+    rows = [order("A", rev=0.004), order("B", rev=0.0), order("C", rev=-1.0), order("D", rev=None)]
+    got = staging.stg_orders(spark.createDataFrame(rows, ORDER_DDL)).collect()
+    assert [(r.order_id, r.revenue) for r in got] == [("A", Decimal("0.00"))]
+
+
 def test_ties_on_load_time_pick_the_same_row_whatever_the_partitioning(spark):
     rows = [order("A", rev=10.0, status="shipped"), order("A", rev=10.0, status="completed")]
     df = spark.createDataFrame(rows, ORDER_DDL)
