@@ -22,6 +22,8 @@ SPECIAL = "<|"
 # A control character that stands between words; words that hold it are encoded alone.
 SEPARATOR = "\x01"
 WORDS_PER_TEXT = 64
+# Beyond this the encoder starts to collect words anew.
+REMEMBERED_WORDS = 1 << 19
 ASCII_MARKS = r"[!-/:-@\[-`{-~]+"
 
 
@@ -34,7 +36,7 @@ def gather(ids: np.ndarray, bounds: np.ndarray, which: np.ndarray) -> tuple[np.n
 
 
 class WordEncoder:
-    """Encode texts word by word, each distinct word of a batch once.
+    """Encode texts word by word, each distinct word once as long as it is remembered.
 
     Valid for tokenizers that drop white space and treat the words between it
     independently; the ids are then exactly those of encoding the whole text,
@@ -45,6 +47,10 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.separator_id, = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts in them (one offset more than texts).
@@ -87,6 +93,22 @@ class WordEncoder:
             ids, bounds = np.concatenate(runs), np.concatenate([[0], np.cumsum([len(r) for r in runs])])
         return ids, bounds
 
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each distinct word are stored, after encoding those that are new."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self._forget()
+        places = pc.index_in(words, value_set=self.words)
+        new = pc.is_null(places)
+        added = words.filter(new)
+        if len(added):
+            ids, bounds = self._encode_distinct(added.to_pylist())
+            places = np.array(pc.fill_null(places, 0))
+            places[np.asarray(new)] = np.arange(len(self.words), len(self.words) + len(added))
+            self.words = pa.concat_arrays([self.words, added])
+            self.bounds = np.concatenate([self.bounds, bounds[1:] + len(self.ids)])
+            self.ids = np.concatenate([self.ids, ids])
+        return np.asarray(places)
+
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct words, split first into a lower-case core and the marks behind it.
 
@@ -101,5 +123,6 @@ class WordEncoder:
                 special.to_pylist(), words.to_pylist(), split.to_pylist())], pa.string())
         parts = pc.split_pattern(split, " ")
         coded = parts.flatten().dictionary_encode()
-        ids, ends = gather(*self._encode_distinct(coded.dictionary.to_pylist()), np.asarray(coded.indices))
+        places = self._remember(coded.dictionary)[np.asarray(coded.indices)]
+        ids, ends = gather(self.ids, self.bounds, places)
         return ids, ends[np.asarray(parts.offsets)]

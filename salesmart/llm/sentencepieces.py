@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of many texts at once through a suffix array.
 
-The distinct words of a batch are laid end to end and indexed.  A binary
+The new words of a batch are laid end to end and indexed.  A binary
 search per vocabulary piece gives all places where it occurs.  These edges
 from start to end of a piece, sorted by position, are then relaxed: in each
 round every word takes the best-scored edge that joins two of its symbols,
@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ END = 0x110000
 # One merge a round is too slow for parts beyond this; they are merged one at a time with a heap.
 LONG_PART = 64
 DECODED_ROWS = 500
+# Beyond this the encoder starts to collect words anew.
+REMEMBERED_PARTS = 1 << 19
 
 
 def code_points(text: str) -> np.ndarray:
@@ -48,22 +51,36 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(rank, kind="stable")
 
 
+class PieceDecoder:
+    """The bytes of every piece of a model with byte fallback."""
+
+    def __init__(self, path: str):
+        model = SentencePieceProcessor(model_file=path)
+        pieces = [b"" if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+                  else bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
+                  else model.id_to_piece(i).replace(SPACE, " ").encode() for i in range(model.get_piece_size())]
+        self.pool = np.frombuffer(b"".join(pieces), np.uint8)
+        self.bounds = np.cumsum([0, *map(len, pieces)])
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of consecutive runs of ids, without the space that encoding puts in front."""
+        data, ends = gather(self.pool, self.bounds, ids)
+        data, ends = data.tobytes(), ends[bounds].tolist()
+        return [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
+
+
 class PieceEncoder:
-    """Encoder and decoder for a BPE model with byte fallback and unchanged white space."""
+    """Encoder for a BPE model with byte fallback and unchanged white space; it remembers words it has met."""
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
+        self._forget()
         size = model.get_piece_size()
         byte_ids = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(size) if model.is_byte(i)}
         normal = [i for i in range(size)
                   if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.byte_ids = byte_ids
         self.ids = {model.id_to_piece(i): i for i in normal}
-        self.bytes = [b""] * size
-        for byte, i in byte_ids.items():
-            self.bytes[i] = bytes([byte])
-        for piece, i in self.ids.items():
-            self.bytes[i] = piece.replace(SPACE, " ").encode()
         order = sorted((i for i in normal if len(model.id_to_piece(i)) > 1), key=lambda i: -model.get_score(i))
         self.merged_ids = np.array(order)
         self.rank = {model.id_to_piece(i): r for r, i in enumerate(order)}
@@ -72,6 +89,10 @@ class PieceEncoder:
         for row, i in zip(self.pieces, order):
             row[:len(model.id_to_piece(i))] = code_points(model.id_to_piece(i))
 
+    def _forget(self) -> None:
+        self.codes: dict[str, int] = {}
+        self.part_ids, self.part_bounds = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
     def _bound(self, text: np.ndarray, order: np.ndarray, behind: bool) -> np.ndarray:
         """Per piece: the first suffix not before it, or the first one ``behind`` all that start with it."""
         low, high = np.zeros(len(self.sizes), np.int64), np.full(len(self.sizes), len(order))
@@ -181,25 +202,21 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts in them (one offset more than texts)."""
-        codes: dict[str, int] = {}
+        if len(self.codes) > REMEMBERED_PARTS:
+            self._forget()
+        codes, known = self.codes, len(self.codes)
         which, counts = [], [0]
         for text in texts:
             if text:
                 which += [codes.setdefault(p, len(codes)) for p in PART.findall(SPACE + text.replace(" ", SPACE))]
             counts.append(len(which))
-        if not codes:
-            return np.zeros(0, np.int64), np.zeros(len(counts), np.int64)
-        ids, bounds = gather(*self._encode_parts(list(codes)), np.array(which))
+        if len(codes) > known:
+            ids, bounds = self._encode_parts(list(islice(codes, known, None)))
+            self.part_bounds = np.concatenate([self.part_bounds, bounds[1:] + len(self.part_ids)])
+            self.part_ids = np.concatenate([self.part_ids, ids])
+        ids, bounds = gather(self.part_ids, self.part_bounds, np.array(which, np.int64))
         return ids, bounds[counts]
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """The texts of consecutive runs of ids, without the space that encoding puts in front."""
-        sizes = np.fromiter(map(len, self.bytes), np.int64, len(self.bytes))
-        pool = np.frombuffer(b"".join(self.bytes), np.uint8)
-        data, ends = gather(pool, np.concatenate([[0], np.cumsum(sizes)]), ids)
-        data, ends = data.tobytes(), ends[bounds].tolist()
-        return [data[a:b].decode(errors="replace").removeprefix(" ") for a, b in zip(ends, ends[1:])]
-
 
 def _counting(sizes: np.ndarray) -> np.ndarray:
     """0, 1, 2, … for each size in turn."""
@@ -228,13 +245,13 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids, text`` for rows with ``doc_id`` and ``ids``; null ids give an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model)
+        decoder = PieceDecoder(model)
         for whole in batches:
             for start in range(0, whole.num_rows, DECODED_ROWS):
                 batch = whole.slice(start, DECODED_ROWS)
                 ids = batch.column("ids")
                 sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-                texts = encoder.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
+                texts = decoder.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)]))
                 yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": ids,
                                        "text": pa.array(texts, pa.string())})
 
