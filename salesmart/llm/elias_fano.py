@@ -7,6 +7,7 @@ import struct
 import numpy as np
 
 HEADER = "<QBI"
+BLOCK_BYTES = 64
 ONES_PER_BYTE = np.array([bin(b).count("1") for b in range(256)], np.uint8)
 
 
@@ -24,7 +25,11 @@ def encode(values: np.ndarray) -> bytes:
 
 
 class EliasFano:
-    """Read access to an encoded sequence that starts at ``position`` of ``data``."""
+    """Read access to an encoded sequence that starts at ``position`` of ``data``.
+
+    Besides the code itself it keeps one 32-bit count for every block of high
+    bits, which leads to any element without decoding those before it.
+    """
 
     def __init__(self, data: bytes, position: int = 0):
         self.count, self.low_bits, size = struct.unpack_from(HEADER, data, position)
@@ -33,21 +38,18 @@ class EliasFano:
         low_size = -(-self.count * self.low_bits // 8)
         self.low = np.frombuffer(data, np.uint8, low_size, position + size)
         self.end = position + size + low_size
-        self.ones = np.cumsum(ONES_PER_BYTE[self.high], dtype=np.int64)
-
-    def select(self, i: int) -> int:
-        """Element ``i``: find the byte with its high bit, then read its low bits."""
-        byte = int(np.searchsorted(self.ones, i + 1))
-        seen = int(self.ones[byte - 1]) if byte else 0
-        bits = np.flatnonzero(np.unpackbits(self.high[byte:byte + 1], bitorder="little"))
-        high = byte * 8 + int(bits[i - seen]) - i
-        first = i * self.low_bits
-        window = int.from_bytes(self.low[first // 8:(first + self.low_bits + 7) // 8].tobytes(), "little")
-        return high << self.low_bits | window >> first % 8 & (1 << self.low_bits) - 1
-
-    def all(self) -> np.ndarray:
-        """Every element, decoded at once."""
-        highs = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
-        lows = np.unpackbits(self.low, count=self.count * self.low_bits, bitorder="little")
+        ones = np.add.reduceat(ONES_PER_BYTE[self.high], np.arange(0, size, BLOCK_BYTES), dtype=np.uint32)
+        self.before = np.concatenate([[0], np.cumsum(ones)]).astype(np.uint32)
+
+    def select(self, start: int, stop: int) -> np.ndarray:
+        """Elements ``start`` to ``stop`` (excluded), read from the blocks that hold their high bits."""
+        if stop <= start:
+            return np.zeros(0, np.int64)
+        first, last = np.searchsorted(self.before, [start, stop - 1], "right") - 1
+        bits = np.unpackbits(self.high[first * BLOCK_BYTES:(last + 1) * BLOCK_BYTES], bitorder="little")
+        seen = int(self.before[first])
+        highs = np.flatnonzero(bits)[start - seen:stop - seen] + first * BLOCK_BYTES * 8 - np.arange(start, stop)
+        at, end = start * self.low_bits, stop * self.low_bits
+        lows = np.unpackbits(self.low[at // 8:-(-end // 8)], bitorder="little")[at % 8:at % 8 + end - at]
         weights = np.int64(1) << np.arange(self.low_bits, dtype=np.int64)
-        return (highs << self.low_bits) + lows.reshape(self.count, self.low_bits) @ weights
+        return (highs << self.low_bits) + lows.reshape(stop - start, self.low_bits) @ weights

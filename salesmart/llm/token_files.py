@@ -37,15 +37,20 @@ def pack_segment(doc_ids: pa.Array, bounds: np.ndarray, ids: np.ndarray) -> byte
             + elias_fano.encode(bounds) + ids.astype("<u4").tobytes())
 
 
-def unpack_segment(content: bytes) -> tuple[pa.Array, elias_fano.EliasFano, np.ndarray]:
-    """Document ids, boundaries (one more than documents) and token ids of a segment."""
+def read_segment(content: bytes, documents: int = 1024) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Some documents of a segment at a time: their ids, boundaries (one more than documents) and token ids."""
     magic, nulls, first = struct.unpack_from(HEADER, content)
     if magic != MAGIC:
         raise ValueError("not a token-id segment")
     known = elias_fano.EliasFano(content, struct.calcsize(HEADER))
     bounds = elias_fano.EliasFano(content, known.end)
-    doc_ids = pa.concat_arrays([pa.nulls(nulls, pa.int64()), pa.array(known.all() + first)])
-    return doc_ids, bounds, np.frombuffer(content, "<u4", offset=bounds.end)
+    ids = np.frombuffer(content, "<u4", offset=bounds.end)
+    for start in range(0, bounds.count - 1, documents):
+        stop = min(start + documents, bounds.count - 1)
+        missing = min(max(nulls - start, 0), stop - start)
+        doc_ids = known.select(max(start - nulls, 0), max(stop - nulls, 0)) + first
+        cuts = bounds.select(start, stop + 1)
+        yield pa.concat_arrays([pa.nulls(missing, pa.int64()), pa.array(doc_ids)]), cuts, ids[cuts[0]:cuts[-1]]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
@@ -59,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
-        for segment, batch in enumerate(slices(batches, limit=16 << 20)):
+        for segment, batch in enumerate(slices(batches)):
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             yield pa.record_batch({
                 "part": pa.array([part], pa.int32()), "segment": pa.array([segment], pa.int32()),
@@ -76,15 +81,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, segment, content in zip(*(batch.column(c) for c in ("part", "segment", "content"))):
-                doc_ids, boundaries, ids = unpack_segment(content.as_py())
-                bounds = boundaries.all()
-                blob = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(doc_ids), [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
-                yield pa.record_batch({
-                    "doc_id": doc_ids,
-                    "part": pa.repeat(part, len(doc_ids)), "segment": pa.repeat(segment, len(doc_ids)),
-                    "start_in_segment": bounds[:-1], "n_tokens": np.diff(bounds),
-                    "ids": blob.cast(pa.binary())})
+                for doc_ids, bounds, ids in read_segment(content.as_py()):
+                    blob = pa.LargeBinaryArray.from_buffers(
+                        pa.large_binary(), len(doc_ids), [None, pa.py_buffer((bounds - bounds[0]) * 4), pa.py_buffer(ids)])
+                    yield pa.record_batch({
+                        "doc_id": doc_ids,
+                        "part": pa.repeat(part, len(doc_ids)), "segment": pa.repeat(segment, len(doc_ids)),
+                        "start_in_segment": bounds[:-1], "n_tokens": np.diff(bounds),
+                        "ids": blob.cast(pa.binary())})
 
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
     return segments.select("part", "segment", "content").mapInArrow(decode, DOCUMENT_SCHEMA)

@@ -26,8 +26,8 @@ def test_elias_fano_round_trip():
     for values in ([], [0], [7], [0, 0, 5, 5, 900_000], sorted(chance.randrange(10**9) for _ in range(3000)),
                    list(range(500))):
         coded = elias_fano.EliasFano(b"xx" + elias_fano.encode(np.array(values, np.int64)), 2)
-        assert coded.all().tolist() == values
-        assert [coded.select(i) for i in range(0, len(values), 7)] == values[::7]
+        for start, stop in [(0, len(values)), (3, 3), *((i, min(i + 9, len(values))) for i in range(0, len(values), 7))]:
+            assert coded.select(start, stop).tolist() == values[start:stop]
 
 
 def test_files_hold_whole_documents_in_order(spark, documents, expected):
