@@ -41,9 +41,14 @@ TOKENS = 24
 # Larger blocks copy fewer rows where a node has to be compared in several.
 NODE_MEMBERS = 512
 
-SET_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary"
+# Similar sets agree in most marks, one bit of each token.  A pair that lacks this many of the marks it should share
+# is not compared on full sets; a similar pair looks so different with a chance of 1e-7.
+MISSING_MARKS = 22
+
+SET_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, tokens binary, marks binary"
+MARK_BYTES = -(-TREES * TOKENS // 64) * 8
 NODE_SCHEMA = "node long, doc_id long"
-MEMBER_SCHEMA = "block long, asks boolean, doc_id long, shingles binary"
+MEMBER_SCHEMA = "block long, asks boolean, doc_id long, marks binary, shingles binary"
 LINK_SCHEMA = "doc_id long, other_id long"
 # The lowest bits of a node hold its tree.
 TREE_BITS = np.uint64(7)
@@ -72,7 +77,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def _sign(size: int):
-    """Per document: its set's size and fingerprint, and its minwise tokens."""
+    """Per document: its set's size and fingerprint, its minwise tokens, and the last bit of each as a mark."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -91,20 +96,22 @@ def _sign(size: int):
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": sizes,
                 "set_a": prints[0].view(np.int64), "set_b": prints[1].view(np.int64),
-                "tokens": pa.array([t.tobytes() for t in tokens], pa.binary())})
+                "tokens": pa.array([t.tobytes() for t in tokens], pa.binary()),
+                "marks": pa.array([m.tobytes().ljust(MARK_BYTES, b"\0") for m in np.packbits(tokens & 1, axis=1)], pa.binary())})
 
     return sign
 
 
 def _branch(levels: int, branches: int):
-    """Send each ``(node, doc_id, tokens)`` row down ``levels`` levels, to ``branches`` children at each."""
+    """Send each ``(nodes, doc_id, tokens)`` row down ``levels`` levels from all its nodes, to ``branches`` children at each."""
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "tokens"):
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "<u4").reshape(
                 -1, TREES * TOKENS)
-            node = np.asarray(batch.column("node")).view(np.uint64)
-            row = np.arange(len(node))
+            nodes = batch.column("nodes")
+            node = np.asarray(nodes.flatten()).view(np.uint64)
+            row = np.repeat(np.arange(len(nodes)), np.diff(np.asarray(nodes.offsets)))
             for _ in range(levels):
                 children, tree = [], node & TREE_BITS
                 for k in range(branches):
@@ -145,25 +152,30 @@ def _compare(percent: int):
         for block in _groups(batches):
             docs, asks = np.asarray(block["doc_id"]), np.asarray(block["asks"])
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in block["shingles"]]
+            marks = np.frombuffer(b"".join(block["marks"].to_pylist()), np.uint64).reshape(len(sets), -1)
+            asking = np.flatnonzero(asks)
+            differing = sum(np.bitwise_count(m[asking, None] ^ m).astype(np.int16) for m in marks.T)
+            near = differing <= TREES * TOKENS * (1 - percent / 100) / 2 + MISSING_MARKS
+            near[np.arange(len(asking)), asking] = False
             sizes = np.array([len(s) for s in sets])
-            values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-            ends = np.cumsum(sizes)
+            if not near.any():
+                continue
+            # Small numbers in place of hashes let a table of flags tell what two sets share.
+            distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+            sets = np.split(numbers, np.cumsum(sizes)[:-1])
+            held = np.zeros(len(distinct), bool)
             group, links = np.arange(len(sets)), []
-            for i in np.flatnonzero(asks):
-                # Everything before i, and what does not ask behind it.
-                if not (group != group[i]).any():
-                    break
-                wanted = (group != group[i]) & (100 * np.minimum(sizes, sizes[i])
-                                                >= percent * np.maximum(sizes, sizes[i]))
-                if not wanted.any():
+            for row in np.flatnonzero(near.any(axis=1)):
+                i = asking[row]
+                wanted = np.flatnonzero(near[row] & (group != group[i]) & (
+                    100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+                if not len(wanted):
                     continue
-                first, last = np.flatnonzero(wanted)[[0, -1]]
-                part = slice(ends[first] - sizes[first], ends[last])
-                at = np.searchsorted(sets[i], values[part])
-                hit = sets[i][np.minimum(at, sizes[i] - 1)] == values[part]
-                shared = np.bincount(owner[part][hit], minlength=len(sets))
-                similar = wanted & (100 * shared >= percent * (sizes + sizes[i] - shared))
-                for j in np.flatnonzero(similar):
+                held[sets[i]] = True
+                hit = held[np.concatenate([sets[j] for j in wanted])]
+                held[sets[i]] = False
+                shared = np.add.reduceat(hit, np.cumsum(sizes[wanted]) - sizes[wanted], dtype=np.int64)
+                for j in wanted[100 * shared >= percent * (sizes[wanted] + sizes[i] - shared)]:
                     if group[j] != group[i]:
                         links.append((docs[i], docs[j]))
                         group[group == group[j]] = group[i]
@@ -175,7 +187,7 @@ def _compare(percent: int):
     return compare
 
 
-def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, marks: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Fetch the full set of every ``(block, asks, doc_id)`` and compare within blocks."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,10 +201,12 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
                 "doc_id": batch.column("doc_id").take(pa.array(row))})
             for start in range(0, len(row), 1024):
                 part = table.slice(start, 1024)
-                yield part.append_column("shingles", sets.take(pa.array(row[start:start + 1024])))
+                for name, column in (("marks", batch.column("marks")), ("shingles", sets)):
+                    part = part.append_column(name, column.take(pa.array(row[start:start + 1024])))
+                yield part
 
     places = members.groupBy("doc_id").agg(F.collect_list(F.struct("block", "asks")).alias("places"))
-    sets = texts.join(places, "doc_id").mapInArrow(spread, MEMBER_SCHEMA)
+    sets = texts.join(places.join(marks, "doc_id"), "doc_id").mapInArrow(spread, MEMBER_SCHEMA)
     blocks = sets.repartition("block").sortWithinPartitions("block")
     return settle(blocks.mapInArrow(_compare(percent), LINK_SCHEMA), "near-links")
 
@@ -209,7 +223,7 @@ def _small_and_large_nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
                 "node", "doc_id", "members"))
 
 
-def _compare_strays(texts, large: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
+def _compare_strays(texts, marks, large: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
     """Compare what the blocks left outside a large node's main group with all members of the node."""
     found = connected_components(links)
     placed = settle(large.join(found, large.doc_id == found.id, "left").select(
@@ -227,7 +241,7 @@ def _compare_strays(texts, large: DataFrame, links: DataFrame, size: int, percen
     asked = placed.join(counts, "node").select(
         "node", "doc_id", every("strays").alias("i"), own("members").alias("j"), F.lit(False).alias("asks"))
     members = asking.unionAll(asked).select(F.xxhash64("node", "i", "j").alias("block"), "asks", "doc_id")
-    return _links(texts, members, size, percent)
+    return _links(texts, marks, members, size, percent)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -245,18 +259,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = settle(texts.mapInArrow(_sign(shingle_words), SET_SCHEMA), "near-sets")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"))
+        F.min("doc_id").alias("first_id"), F.first("tokens").alias("tokens"), F.first("marks").alias("marks"))
     classes = settle(classes, "near-classes")
     tokens = classes.select(F.col("first_id").alias("doc_id"), "tokens")
+    marks = classes.select(F.col("first_id").alias("doc_id"), "marks")
 
-    roots = tokens.select(F.explode(F.array(*(F.lit(t).cast("long") for t in range(TREES)))).alias("node"), "*")
+    roots = tokens.select(F.array(*(F.lit(t).cast("long") for t in range(TREES))).alias("nodes"), "*")
     members = settle(roots.mapInArrow(_branch(*FIRST_LEVELS), NODE_SCHEMA), "near-nodes")
     small, large = _small_and_large_nodes(members)
     compared = [small]
     for levels in NEXT_LEVELS:
         if large.isEmpty():
             break
-        members = settle(large.drop("members").join(tokens, "doc_id").select("node", "doc_id", "tokens")
+        places = large.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        members = settle(places.join(tokens, "doc_id").select("nodes", "doc_id", "tokens")
                          .mapInArrow(_branch(*levels), NODE_SCHEMA), "near-nodes")
         small, large = _small_and_large_nodes(members)
         compared.append(small)
@@ -268,9 +284,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     for nodes in compared:
         blocks = blocks.unionAll(nodes)
     blocks = blocks.select(F.col("node").alias("block"), F.lit(True).alias("asks"), "doc_id")
-    links = _links(texts, blocks, shingle_words, percent)
+    links = _links(texts, marks, blocks, shingle_words, percent)
     if not large.isEmpty():
-        links = links.unionAll(_compare_strays(texts, large, links, shingle_words, percent))
+        links = links.unionAll(_compare_strays(texts, marks, large, links, shingle_words, percent))
 
     found = connected_components(links)
     placed = classes.join(found, classes.first_id == found.id, "left").select(

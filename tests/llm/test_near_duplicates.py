@@ -90,7 +90,7 @@ def test_trees_rarely_all_miss_a_similar_pair():
         rows = pa.array([t.tobytes() for t in tokens], pa.binary())
         node, doc_id = np.repeat(np.arange(near.TREES), pairs), np.tile(np.arange(pairs), near.TREES)
         for levels in [near.FIRST_LEVELS, *near.NEXT_LEVELS]:
-            batch = pa.record_batch({"node": node, "doc_id": doc_id, "tokens": rows.take(pa.array(doc_id))})
+            batch = pa.record_batch({"nodes": pa.array(node[:, None].tolist()), "doc_id": doc_id, "tokens": rows.take(pa.array(doc_id))})
             parts = list(near._branch(*levels)(iter([batch])))
             node, doc_id = (np.concatenate([np.asarray(p.column(c)) for p in parts]) for c in ("node", "doc_id"))
         ends.append(near.pair(node.view(np.uint64), doc_id.astype(np.uint64)))
