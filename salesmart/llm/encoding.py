@@ -22,6 +22,7 @@ SPECIAL = "<|"
 # A control character that stands between words; words that hold it are encoded alone.
 SEPARATOR = "\x01"
 WORDS_PER_TEXT = 64
+TEXTS_AT_ONCE = 128
 # Beyond this the encoder starts to collect words anew.
 REMEMBERED_WORDS = 1 << 19
 ASCII_MARKS = r"[!-/:-@\[-`{-~]+"
@@ -70,8 +71,9 @@ class WordEncoder:
         return ids, bounds
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32)
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's results take far more room than the ids, so only a few are held at a time.
+        return [np.array(e.ids, np.uint32) for start in range(0, len(texts), TEXTS_AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[start:start + TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def _encode_distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Many words to a text, told apart afterwards by the id of the separator between them."""
