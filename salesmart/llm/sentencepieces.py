@@ -41,14 +41,22 @@ def code_points(text: str) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of ``text`` in the order of the ``depth`` symbols that start there, by prefix doubling."""
-    _, rank = np.unique(text, return_inverse=True)
-    size = 1
+    """Positions of ``text`` in the order of (at least) the ``depth`` symbols that start there, by prefix doubling."""
+    present = np.zeros(text.max(initial=0) + 1, bool)
+    present[text] = True
+    # Symbols are numbered from 1, so that 0 stands behind the end.
+    key, size = np.cumsum(present)[text], 1
+    bits = int(key.max(initial=1)).bit_length()
+    behind = lambda ranks: np.append(ranks[size:], np.zeros(min(size, len(ranks)), np.int64))
+    # As many symbols as fit into one number need no sorting.
+    while size < depth and 2 * size * bits < 63:
+        key, size = key << size * bits | behind(key), 2 * size
     while size < depth:
-        behind = np.append(rank[size:] + 1, np.zeros(min(size, len(rank)), np.int64))
-        _, rank = np.unique(rank * (len(text) + 2) + behind[:len(rank)], return_inverse=True)
-        size *= 2
-    return np.argsort(rank, kind="stable")
+        order = np.argsort(key)
+        ordered, rank = key[order], np.empty_like(key)
+        rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+        key, size = rank * (len(text) + 1) + behind(rank), 2 * size
+    return np.argsort(key)
 
 
 class PieceDecoder:
