@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import dimensions, facts, marts, staging
+from salesmart.plans import dimensions, facts, marts, rollups, staging
 from salesmart.schemas import RAW_TABLES
 from salesmart.sources import read_feed
 
@@ -40,7 +40,7 @@ class StarBuild:
         return cls(warehouse.spark, *(warehouse.table("raw", RAW_TABLES[feed]) for feed in ("orders", "customers", "products")), **kw)
 
     def materialize(self, warehouse) -> "StarBuild":
-        """Publish staging views and write dimensions, fact and mart, in dependency order.
+        """Publish staging views and write dimensions, fact, mart and customer activity, in dependency order.
 
         Each table is written and then read back, so later steps (and any
         check run over this build) read the stored tables: one consistent
@@ -55,6 +55,8 @@ class StarBuild:
                                                            "fact_orders")
         self.__dict__["mart_revenue_kpis"] = warehouse.overwrite(
             self.mart_revenue_kpis.coalesce(1), "analytics", "mart_revenue_kpis")
+        self.__dict__["customer_activity"] = warehouse.overwrite(
+            self.customer_activity, "analytics", "customer_activity")
         return self
 
     @cached_property
@@ -99,6 +101,10 @@ class StarBuild:
     def mart_revenue_kpis(self) -> DataFrame:
         return marts.mart_revenue_kpis(self.fact_orders, self.dim_date)
 
+    @cached_property
+    def customer_activity(self) -> DataFrame:
+        return rollups.customer_activity(self.fact_orders, self.dim_date, self.dim_geography)
+
     @cached_property
     def mart_revenue_kpis_as_of(self) -> DataFrame:
         return marts.mart_revenue_kpis(self.fact_as_of_wide, self.dim_date,

@@ -1,15 +1,15 @@
 """The order fact: staged orders resolved to dimension keys, with a gross margin.
 
 Customer and product dimensions grow with the business, so they are joined
-by shuffle on their natural key; adaptive execution turns a join into a
-broadcast only when the measured size of a side is small, and splits a hot
-customer or product across tasks.  Geography and calendar have a fixed size
-and are broadcast outright.
+by shuffle on their natural key (see :func:`splittable`); adaptive execution
+turns a join into a broadcast only when the measured size of a side is small,
+and splits a hot customer or product across tasks.  Geography and calendar
+have a fixed size and are broadcast outright.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import COGS_RATE, gross_margin, start_of_day
@@ -25,6 +25,18 @@ FACT_COLUMNS = [
 ]
 
 
+def splittable(key: str) -> Column:
+    """A dimension's natural key for a join whose hot keys are spread over several tasks.
+
+    Versions come out of windows that have already placed them by this key.
+    Joined on it directly, they would stay where they are, and adaptive
+    execution only splits a join that shuffles both sides.  A computed key has
+    no known placing, so the versions, the smaller side, are shuffled for the join:
+    a hot member's rows are then split, and its few versions copied to each part.
+    """
+    return F.concat(F.col(key), F.lit(""))
+
+
 def _with_geography(orders: DataFrame, geography: DataFrame) -> DataFrame:
     geo = F.broadcast(geography.select(F.upper("region").alias("__geo_region"),
                                        "geography_key"))
@@ -39,9 +51,9 @@ def fact_orders(stg: DataFrame, customers: DataFrame, products: DataFrame,
     change restates it (see :func:`fact_orders_as_of` for the other choice).
     """
     cust = current_versions(customers).select(
-        F.col("customer_id").alias("__c_id"), "customer_key")
+        splittable("customer_id").alias("__c_id"), "customer_key")
     prod = current_versions(products).select(
-        F.col("product_id").alias("__p_id"), "product_key",
+        splittable("product_id").alias("__p_id"), "product_key",
         F.col("unit_price").alias("__cost_price"))
     joined = (stg.join(cust, stg["customer_id"] == cust["__c_id"], "left")
                  .join(prod, F.col("product_id") == prod["__p_id"], "left"))
@@ -61,11 +73,11 @@ def resolve_as_of(stg: DataFrame, customers: DataFrame, products: DataFrame,
     """
     t = start_of_day(F.col("order_date"))
     cust = with_effective_from(customers, "customer_id").select(
-        F.col("customer_id").alias("__c_id"), "customer_key",
+        splittable("customer_id").alias("__c_id"), "customer_key",
         F.col("segment").alias("__segment"),
         F.col("__eff_from").alias("__c_from"), F.col("_valid_to").alias("__c_to"))
     prod = with_effective_from(products, "product_id").select(
-        F.col("product_id").alias("__p_id"), "product_key",
+        splittable("product_id").alias("__p_id"), "product_key",
         F.col("unit_price").alias("__cost_price"),
         F.col("__eff_from").alias("__p_from"), F.col("_valid_to").alias("__p_to"))
     orders = stg.withColumn("__t", t)

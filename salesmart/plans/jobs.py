@@ -192,6 +192,11 @@ def unmatched_order_references_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.unmatched_order_references(_build(spark, root))
 
 
+def region_alias_report_job(spark: SparkSession, root: str) -> DataFrame:
+    b = _build(spark, root)
+    return quality.region_alias_report(b.orders, b.dim_geography)
+
+
 def orders_dropped_by_staging_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.orders_dropped_by_staging(read_feed(spark, root, "order_feed"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import TOTAL
-from salesmart.plans import quality
+from salesmart.plans import quality, rollups
 from salesmart.plans.build import StarBuild
 from salesmart.plans.ingest import ingest_web_events
 from salesmart.plans.marts import counted_orders, in_calendar, sort_by_period
@@ -26,6 +26,12 @@ def build_from_raw(warehouse: Warehouse) -> DataFrame:
     return sort_by_period(StarBuild.from_raw(warehouse).materialize(warehouse).mart_revenue_kpis)
 
 
+def kpis_by_period_and_area(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the model and roll its monthly KPIs up to quarters, years, region groups and the whole shop."""
+    build = StarBuild.from_feeds(spark, root).materialize(warehouse or Warehouse(spark))
+    return rollups.kpis_by_period_and_area(build.mart_revenue_kpis, build.customer_activity, build.dim_geography)
+
+
 def _count(df: DataFrame, check: str, scope=None) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit(check).alias("check_name"), F.lit(scope).cast("string").alias("scope"),

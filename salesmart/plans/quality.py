@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import (TOTAL, char_length, is_malformed_email, net_revenue,
-                                 price_tier, trim_lower)
+                                 price_tier, to_money, trim_lower, trim_upper)
+from salesmart.operators import latest_per_key
 from salesmart.plans.dimensions import (DIM_CUSTOMERS_CTE, DIM_PRODUCTS_CTE, GEOGRAPHY_CTE,
                                         calendar_cte, current_versions)
 from salesmart.plans.marts import COUNTED_SQL, is_counted
@@ -185,6 +186,21 @@ def unmatched_order_references(build) -> DataFrame:
     return counts.select(stacked.alias("r")).select("r.*")
 
 
+def region_alias_report(order_feed: DataFrame, geography: DataFrame) -> DataFrame:
+    """Spellings of shipping regions that match no geography row, with their staged orders.
+
+    ``staged_region`` is the form that an alias has to map.  Orders without a
+    region are left out, since no alias can help them.
+    """
+    spelled = latest_per_key(order_feed, ["order_id"]).filter(order_is_valid() & F.col("shipping_region").isNotNull()) \
+        .groupBy("shipping_region").agg(
+            F.count("*").alias("total_orders"), F.sum(to_money(F.col("revenue"))).cast(TOTAL).alias("total_revenue")) \
+        .withColumn("staged_region", trim_upper(F.col("shipping_region")))
+    known = F.broadcast(geography.select(F.upper("region").alias("staged_region")))
+    return spelled.join(known, "staged_region", "left_anti").select(
+        "shipping_region", "staged_region", "total_orders", "total_revenue")
+
+
 def order_rules() -> list[tuple[str, Column]]:
     """Staging's validity rules in the order they are reported, each as a failure test."""
     return [
@@ -297,6 +313,15 @@ UNION ALL SELECT 'date', count(*) FILTER (WHERE date),
        CAST(coalesce(sum(revenue) FILTER (WHERE date), 0) AS DECIMAL(28,2)) FROM flags"""
 
 
+REGION_ALIAS_REPORT_SQL = "WITH " + LATEST_ORDER_ROWS_CTE + "," + GEOGRAPHY_CTE + """
+SELECT shipping_region, upper(trim(shipping_region)) AS staged_region, count(*) AS total_orders,
+       CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DECIMAL(28,2)) AS total_revenue
+FROM latest_order_rows
+WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND revenue > 0 AND quantity > 0
+  AND upper(trim(shipping_region)) NOT IN (SELECT upper(region) FROM dim_geography)
+GROUP BY shipping_region"""
+
+
 def _scd2_validity_sql(dim: str, key: str) -> str:
     return f"""
     SELECT '{dim}' AS dimension, {key} AS natural_key, 'current_count' AS problem,

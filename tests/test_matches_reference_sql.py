@@ -3,7 +3,7 @@
 import pytest
 
 import oracle
-from salesmart.plans import analytics, dimensions, facts, jobs, marts, quality, staging
+from salesmart.plans import analytics, dimensions, events, facts, jobs, marts, model, quality, rollups, staging
 
 CASES = [
     (jobs.stg_orders_job, staging.STAGED_ORDERS_SQL),
@@ -39,6 +39,10 @@ CASES = [
     (jobs.check_price_tier_consistency_job, quality.CHECK_PRICE_TIER_CONSISTENCY_SQL),
     (jobs.unmatched_order_references_job, quality.UNMATCHED_ORDER_REFERENCES_SQL),
     (jobs.orders_dropped_by_staging_job, quality.ORDERS_DROPPED_BY_STAGING_SQL),
+    (events.fact_web_events_job, events.FACT_WEB_EVENTS_SQL),
+    (events.product_interest_and_sales_job, events.PRODUCT_INTEREST_AND_SALES_SQL),
+    (jobs.region_alias_report_job, quality.REGION_ALIAS_REPORT_SQL),
+    (model.kpis_by_period_and_area, rollups.KPIS_BY_PERIOD_AND_AREA_SQL),
 ]
 
 
@@ -50,5 +54,5 @@ def test_job_equals_reference_sql(spark, small_root, job, sql):
 def test_odd_tables_match(spark, odd_root):
     """The copy with extra nulls, repeated rows and repeated keys gives the same answers."""
     root = odd_root
-    for job, sql in CASES[:8]:
+    for job, sql in CASES[:8] + CASES[-4:]:
         assert oracle.diff(job(spark, root), sql, root) == "", job.__name__
