@@ -1,7 +1,10 @@
 import hashlib
 import re
 
-from salesmart.llm.content_sort import exact_duplicates
+import pytest
+from pyspark.sql import functions as F
+
+from salesmart.llm.content_sort import content_runs, exact_duplicates
 
 
 def test_groups_equal_texts(documents):
@@ -21,5 +24,28 @@ def test_groups_equal_texts(documents):
             assert r.text_sha256 == hashlib.sha256(content.encode()).hexdigest()
 
 
+@pytest.fixture
+def many_parts(spark):
+    """Keep small parts apart, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_group_over_several_parts_is_one(documents, many_parts):
+    """Copies fill most of eight parts; their neighbours in order have the same first words."""
+    head = "one beginning that many texts have in common "
+    rows = [(i, head if i % 8 else head + str(i % 24)) for i in range(4000)]
+    docs = documents(*rows).repartition(6)
+    parts = content_runs(docs).where("edge IS NULL").groupBy("text_sha256").agg(F.count_distinct("run").alias("runs"))
+    assert parts.agg(F.max("runs")).first()[0] > 1
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault(text, []).append((-len(text), doc_id))
+    want = {(min(members)[1], len(members)): len(members) for members in groups.values()}
+    got = exact_duplicates(docs).groupBy("keep_id", "group_size").count().collect()
+    assert {(r.keep_id, r.group_size): r["count"] for r in got} == want
+
+
 def test_empty_table(documents):
     assert exact_duplicates(documents()).count() == 0
