@@ -7,9 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import dimensions, facts, marts, rollups, staging
+from salesmart.plans import dimensions, facts, marts, rollups, staging, staging_views
 from salesmart.schemas import RAW_TABLES
 from salesmart.sources import read_feed
+from salesmart.sources.tables import feed_relation
 
 
 @dataclass
@@ -17,7 +18,8 @@ class StarBuild:
     """The relations of one build, derived lazily from the raw feeds.
 
     ``orders``, ``customers`` and ``products`` are the raw tables (the feed
-    tables, or the ingested raw tables).  Each relation is a lazy DataFrame;
+    tables, or the ingested raw tables), and ``raw_orders`` and ``raw_customers``
+    name two of them in SQL, for the staging views.  Each relation is a lazy DataFrame;
     nothing is computed until a query runs or a table is written.
     """
 
@@ -25,6 +27,8 @@ class StarBuild:
     orders: DataFrame
     customers: DataFrame
     products: DataFrame
+    raw_orders: str
+    raw_customers: str
     calendar_start: str = dimensions.CALENDAR_START
     calendar_end: str = dimensions.CALENDAR_END
 
@@ -32,12 +36,21 @@ class StarBuild:
     def from_feeds(cls, spark: SparkSession, root: str, **kw) -> "StarBuild":
         return cls(spark, read_feed(spark, root, "order_feed"),
                    read_feed(spark, root, "customer_feed"),
-                   read_feed(spark, root, "product_feed"), **kw)
+                   read_feed(spark, root, "product_feed"),
+                   *(feed_relation(root, name) for name in ("order_feed", "customer_feed")), **kw)
 
     @classmethod
     def from_raw(cls, warehouse, **kw) -> "StarBuild":
         """A build over the warehouse's raw tables, which batch loads and streams fill."""
-        return cls(warehouse.spark, *(warehouse.table("raw", RAW_TABLES[feed]) for feed in ("orders", "customers", "products")), **kw)
+        return cls(warehouse.spark, *(warehouse.table("raw", RAW_TABLES[feed]) for feed in ("orders", "customers", "products")),
+                   *(f"{warehouse.database('raw')}.{RAW_TABLES[feed]}" for feed in ("orders", "customers")), **kw)
+
+    def publish_staging(self, warehouse) -> "StarBuild":
+        """Publish the staging models as catalog views, which later steps then read."""
+        self.__dict__["stg_orders"] = warehouse.publish_view(staging_views.stg_orders(self.raw_orders), "stg_orders")
+        self.__dict__["stg_customers"] = warehouse.publish_view(
+            staging_views.stg_customers(self.raw_customers), "stg_customers")
+        return self
 
     def materialize(self, warehouse) -> "StarBuild":
         """Publish staging views and write dimensions, fact, mart and customer activity, in dependency order.
@@ -46,9 +59,7 @@ class StarBuild:
         check run over this build) read the stored tables: one consistent
         build, and no step recomputes the raw layer.
         """
-        self.__dict__["stg_orders"] = warehouse.publish_view(self.stg_orders, "stg_orders")
-        self.__dict__["stg_customers"] = warehouse.publish_view(self.stg_customers,
-                                                                 "stg_customers")
+        self.publish_staging(warehouse)
         for name in ("dim_date", "dim_geography", "dim_customers", "dim_products"):
             self.__dict__[name] = warehouse.overwrite(getattr(self, name), "analytics", name)
         self.__dict__["fact_orders"] = warehouse.overwrite(self.fact_orders, "analytics",

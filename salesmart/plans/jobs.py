@@ -23,11 +23,11 @@ def _build(spark: SparkSession, root: str) -> StarBuild:
 
 
 def stg_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).publish_view(_build(spark, root).stg_orders, "stg_orders")
+    return _build(spark, root).publish_staging(Warehouse(spark)).stg_orders
 
 
 def stg_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark).publish_view(_build(spark, root).stg_customers, "stg_customers")
+    return _build(spark, root).publish_staging(Warehouse(spark)).stg_customers
 
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:

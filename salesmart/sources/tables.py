@@ -10,3 +10,8 @@ FEEDS = ("order_feed", "product_feed", "customer_feed", "web_event_feed", "order
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def feed_relation(root: str, name: str) -> str:
+    """The same table as a relation for SQL text."""
+    return f"parquet.`{root.rstrip('/')}/{name}.parquet`"

@@ -73,7 +73,10 @@ class Warehouse:
             self.spark.catalog.createTable(table, self.path(layer, name), "parquet", df.schema, recursiveFileLookup="true")
         return int(observed.get["rows"])
 
-    def publish_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Publish a staging model as a view: stored nowhere, recomputed on each read."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def publish_view(self, query: str, name: str) -> DataFrame:
+        """Publish a staging model as a view of the staging layer: stored nowhere, recomputed on each read.
+
+        It belongs to the catalog, not to this session, so ``query`` may only name tables and files.
+        """
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database('staging')}.{name} AS {query}")
+        return self.table("staging", name)
