@@ -50,17 +50,20 @@ def revenue_growth_by_region(mart: DataFrame, geography: DataFrame) -> DataFrame
                       "prev_revenue", growth.alias("growth_pct"))
 
 
-def _category_of(fact: DataFrame, products: DataFrame) -> DataFrame:
+def _per_category(rows: DataFrame, products: DataFrame, *period: str) -> DataFrame:
+    """Orders, revenue and margin per period and category; summed per product before the products are joined."""
+    measures = {"total_orders": "bigint", "total_revenue": TOTAL, "total_gross_margin": TOTAL}
+    per_product = rows.groupBy(*period, "product_key").agg(
+        F.count("order_id").alias("total_orders"), F.sum("revenue").alias("total_revenue"),
+        F.sum("gross_margin").alias("total_gross_margin"))
     prod = products.select(F.col("product_key").alias("__pk"), "category")
-    return fact.join(prod, fact["product_key"] == prod["__pk"], "left")
+    return per_product.join(prod, F.col("product_key") == F.col("__pk"), "left").groupBy(*period, "category").agg(
+        *(F.sum(name).cast(kind).alias(name) for name, kind in measures.items()))
 
 
 def margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, margin and margin % per category over counted orders, ranked by margin."""
-    rows = _category_of(counted_orders(fact), products)
-    per_cat = rows.groupBy("category").agg(
-        F.sum("revenue").cast(TOTAL).alias("total_revenue"),
-        F.sum("gross_margin").cast(TOTAL).alias("total_gross_margin"))
+    per_cat = _per_category(counted_orders(fact), products)
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("total_gross_margin")))
     return _margin_pct(per_cat).select(
         "category", "total_revenue", "total_gross_margin", "gross_margin_pct",
@@ -70,12 +73,7 @@ def margin_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_margin_by_category(fact: DataFrame, products: DataFrame,
                                calendar: DataFrame) -> DataFrame:
     """Monthly orders, revenue and margin per category over counted orders in the calendar."""
-    rows = _category_of(in_calendar(counted_orders(fact), calendar), products)
-    per = rows.groupBy("year", "month", "category").agg(
-        F.count("order_id").alias("total_orders"),
-        F.sum("revenue").cast(TOTAL).alias("total_revenue"),
-        F.sum("gross_margin").cast(TOTAL).alias("total_gross_margin"))
-    return _margin_pct(per)
+    return _margin_pct(_per_category(in_calendar(counted_orders(fact), calendar), products, "year", "month"))
 
 
 def _recent_window(as_of: str, days: int):
