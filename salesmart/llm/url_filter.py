@@ -41,17 +41,22 @@ def address(url: Column) -> Column:
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for the canonical link and the redirect that a page's HTML declares.
 
-    Targets may be full, start with ``//`` or with ``/``; others are ignored.
+    Targets may be full, start with ``//`` or ``/``, or be relative to the page's
+    folder.  Those with ``../``, another scheme or only a fragment are ignored.
     """
     html = F.coalesce("html", F.lit(""))
     targets = F.array(
         F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
         F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
-    host = host_and_path(F.col("url"))[0]
-    return pages.select("url", host.alias("host"), F.explode(targets).alias("target")).select(
+    host, path = host_and_path(F.col("url"))
+    folder = F.concat(host, F.when(path == "", "/").otherwise(F.regexp_replace(path, "[^/]*$", "")))
+    declared = pages.select("url", host.alias("host"), folder.alias("folder"), F.explode(targets).alias("target"))
+    return declared.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&"))).select(
         "url", F.when(F.col("target").contains("://"), F.col("target"))
         .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
         .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), "host", "target"))
+        .when((F.col("host") != "") & ~F.col("target").rlike(r"^$|^[#?]|^[A-Za-z][A-Za-z0-9+.-]*:|\.\./"),
+              F.concat(F.lit("http://"), "folder", F.regexp_replace("target", r"^(\./)+", "")))
         .alias("target")).where("target IS NOT NULL AND url IS NOT NULL")
 
 

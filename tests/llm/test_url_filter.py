@@ -46,5 +46,17 @@ def test_blocks_follow_links_unless_an_alias_is_allowed(judge):
     assert verdicts == ["block", "block", "allow", "allow", "allow", "allow", "allow"]
 
 
+def test_links_relative_to_the_folder_and_with_entities_count(judge):
+    canonical = '<link rel="canonical" href="{}">'
+    verdicts = [v for *_, v in judge(
+        ("http://one.com/a/b", canonical.format("./c")), ("http://one.com/a/c", canonical.format("http://bad.net/")),
+        ("http://two.com/x", canonical.format("http://three.com/?p=1&amp;q=2")),
+        ("http://three.com/?p=1&q=2", canonical.format("http://bad.net/2")),
+        ("http://four.com", canonical.format("c")), ("http://four.com/c", canonical.format("http://bad.net/3")),
+        ("http://five.com/a", canonical.format("#top")), ("http://five.com/", canonical.format("http://bad.net/4")),
+        ("http://six.com/a", canonical.format("mailto:bad.net/5")))]
+    assert verdicts == ["block"] * 6 + ["allow", "block", "allow"]
+
+
 def test_empty_table(judge):
     assert judge() == []
