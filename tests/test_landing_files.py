@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salesmart.plans.history import replay_loads
 from salesmart.schemas import RAW_WEB_EVENTS_SCHEMA
 from salesmart.session import new_run_dir
-from salesmart.sources import Warehouse, read_feed
+from salesmart.sources import Warehouse, landing, read_feed
 from salesmart.sources.files import ORDER_CSV_HEADER, csv_lines, split_csv_line, tolerant_order_load
 from salesmart.sources.landing import ingest_evolving_files, load_report, run_ingest_job, scan_landing_zone
 
@@ -93,3 +93,12 @@ def test_a_stopped_replay_resumes_after_its_last_committed_step(spark, small_roo
     last.unlink()
     assert sorted(map(str, replay_loads(spark, feed, "products", state, 10).collect())) == whole
     assert last.exists() and len(steps) > 1 and first.stat().st_mtime_ns == written
+
+
+def test_fields_of_changing_files_are_searched_once(spark, tmp_path, monkeypatch):
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "a.json").write_text('{"event_id": "E1"}\n')
+    searches, search = [], landing.json_fields
+    monkeypatch.setattr(landing, "json_fields", lambda records: searches.append(records) or search(records))
+    assert ingest_evolving_files(spark, str(tmp_path), "events", Warehouse(spark, new_run_dir(spark, "warehouse"))) == 1
+    assert len(searches) == 1
