@@ -2,7 +2,9 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from salesmart.plans.history import replay_loads
 from salesmart.schemas import RAW_WEB_EVENTS_SCHEMA
@@ -102,3 +104,13 @@ def test_fields_of_changing_files_are_searched_once(spark, tmp_path, monkeypatch
     monkeypatch.setattr(landing, "json_fields", lambda records: searches.append(records) or search(records))
     assert ingest_evolving_files(spark, str(tmp_path), "events", Warehouse(spark, new_run_dir(spark, "warehouse"))) == 1
     assert len(searches) == 1
+
+
+def test_loads_keep_no_copy_of_their_files(spark, tmp_path, monkeypatch):
+    """Whole and broken records of one made-up file are both stored without caching what was read."""
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "a.json").write_text('{"event_id": "E1"}\n{"event_id": "E2"}\n{"event_i')
+    monkeypatch.setattr(DataFrame, "persist", lambda *_: pytest.fail("the load was cached"))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    assert run_ingest_job(spark, str(tmp_path), wh, feeds=("events",)).first().rows_written == 2
+    assert [r.record for r in wh.table("raw", "REJECTED_RECORDS").collect()] == ['{"event_i']
