@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from salesmart.operators import greatest_per_key
 from salesmart.plans.history import replay_loads
 from salesmart.schemas import RAW_WEB_EVENTS_SCHEMA
 from salesmart.session import new_run_dir
@@ -114,3 +115,11 @@ def test_loads_keep_no_copy_of_their_files(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     assert run_ingest_job(spark, str(tmp_path), wh, feeds=("events",)).first().rows_written == 2
     assert [r.record for r in wh.table("raw", "REJECTED_RECORDS").collect()] == ['{"event_i']
+
+
+def test_rows_with_mostly_unique_keys_are_sorted_once(spark):
+    rows = spark.createDataFrame([("E1", "a", 1), ("E1", "a", None), ("E1", "b", 1), (None, "a", 2), (None, "a", 3)],
+                                 "id string, file string, n int")
+    one = greatest_per_key(rows, ["id", "file"], mostly_unique=True)
+    assert {tuple(r) for r in one.collect()} == {("E1", "a", 1), ("E1", "b", 1), (None, "a", 3)} and one.count() == 3
+    assert one._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Sort [") == 1
