@@ -123,3 +123,9 @@ def test_rows_with_mostly_unique_keys_are_sorted_once(spark):
     one = greatest_per_key(rows, ["id", "file"], mostly_unique=True)
     assert {tuple(r) for r in one.collect()} == {("E1", "a", 1), ("E1", "b", 1), (None, "a", 3)} and one.count() == 3
     assert one._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Sort [") == 1
+
+
+def test_a_replay_writes_each_closed_version_once(spark, small_root, tmp_path):
+    dim = replay_loads(spark, read_feed(spark, small_root, "product_feed"), "products", str(tmp_path), 10)
+    closed = spark.read.parquet(f"{tmp_path}/dim").where("NOT _is_current")
+    assert closed.count() == dim.where("NOT _is_current").count() > 0
