@@ -4,20 +4,24 @@ A document is a set of word shingles with a fixed row of minwise tokens for
 each of several independent trees.  They send it down: at each node two of the
 tree's tokens are chosen at random, the same ones for every document there, and their values
 name the child nodes.  Similar documents share most tokens and so keep
-meeting.  Nodes that are small enough are compared exhaustively on full sets;
-larger ones branch on.  Nodes that are still large after some levels go on
-without branching: documents that merely share a passage part there, while
-their number of rows no longer grows.
+meeting.  Nodes that are small enough are compared exhaustively on full sets.
 
 Documents with equal sets are one member of the join, so copies cost nothing.
-A node that stays large down to the last level holds near copies of one text.
-It is compared in blocks; whatever the blocks leave outside the node's main
-group is then compared with the whole node.
+Near copies of one text would fill node after node down to the last level.
+So large nodes whose members are much alike are first compared in blocks.  If that links at
+least half of a node into one group, only the strays outside the group are
+left to compare with the whole node, once for all nodes that the group fills.
+
+Other large nodes branch on.  Those that are still large after some levels go
+on without branching: documents that merely share a passage part there, while
+their number of rows no longer grows.  What stays large down to the last level
+is compared in blocks, and its strays with the whole node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +44,8 @@ DEALS = 2
 TOKENS = 24
 # Larger blocks copy fewer rows where a node has to be compared in several.
 NODE_MEMBERS = 512
+# Agreement in marks from which a large node is taken for near copies: those reach 0.7 to 0.9, shared passages 0.6.
+ALIKE = 0.67
 
 # Similar sets agree in most marks, one bit of each token.  A pair that lacks this many of the marks it should share
 # is not compared on full sets; a similar pair looks so different with a chance of 1e-7.
@@ -211,37 +217,67 @@ def _links(texts: DataFrame, marks: DataFrame, members: DataFrame, size: int, pe
     return settle(blocks.mapInArrow(_compare(percent), LINK_SCHEMA), "near-links")
 
 
-def _small_and_large_nodes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes with company: small ones, each set of members once, and those above the limit."""
+def _with_company(members: DataFrame) -> DataFrame:
+    """Members of nodes that hold several, with their number; of small nodes with the same members, only one."""
     # Two sums with seeds of their own tell sets of members apart; one alone is too short for many sets.
     who = [F.sum(F.xxhash64(F.lit(seed), "doc_id") % (1 << 40)).alias(f"who_{seed}") for seed in range(2)]
-    nodes = members.groupBy("node").agg(F.count("*").alias("members"), *who)
-    small = nodes.where(F.col("members").between(2, NODE_MEMBERS)).groupBy("members", "who_0", "who_1").agg(
-        F.min("node").alias("node"))
-    return (members.join(small, "node").select("node", "doc_id"),
-            members.join(nodes.where(F.col("members") > NODE_MEMBERS), "node").select(
-                "node", "doc_id", "members"))
+    nodes = members.groupBy("node").agg(F.count("*").alias("members"), *who).where("members > 1")
+    # Large nodes all stay, since each parts its members in its own way.
+    one = F.when(F.col("members") > NODE_MEMBERS, F.col("node"))
+    chosen = nodes.groupBy("members", "who_0", "who_1", one).agg(F.min("node").alias("node")).select("node", "members")
+    # Stored, so that each level joins its rows once.
+    return settle(members.join(chosen, "node").select("node", "doc_id", "members"), "near-nodes")
 
 
-def _compare_strays(texts, marks, large: DataFrame, links: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare what the blocks left outside a large node's main group with all members of the node."""
+def _alike(large: DataFrame, marks: DataFrame) -> DataFrame:
+    """Nodes whose members agree in most marks, as near copies of one text do and texts that share a passage don't.
+
+    This only decides where members are compared, so 16 marks are enough.
+    """
+    bits = F.conv(F.hex(F.substring("marks", 3, 2)), 16, 10).cast("int")
+    agreement = [F.abs(2 * F.avg(F.shiftright("bits", k).bitwiseAND(1)) - 1) for k in range(16)]
+    return large.join(marks, "doc_id").select("node", bits.alias("bits")).groupBy("node").agg(
+        (sum(agreement) / 16).alias("agreement")).where(F.col("agreement") >= ALIKE).select("node")
+
+
+def _deal(large: DataFrame) -> DataFrame:
+    """Blocks of the members of large nodes; each node deals them out anew, so the blocks of several nodes link up."""
+    largest = large.groupBy("doc_id").agg(F.collect_list(F.struct("members", "node")).alias("nodes")).select(
+        "doc_id", F.inline(F.slice(F.sort_array("nodes", asc=False), 1, DEALS)))
+    part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("members") / NODE_MEMBERS))
+    return largest.select(F.xxhash64("node", part).alias("block"), F.lit(True).alias("asks"), "doc_id")
+
+
+def _grouped(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of large nodes, whether they are strays outside their node's main group, and where to compare those.
+
+    That is the main group if it fills at least half of the node (``filled``), so that a group is compared once
+    however many nodes it fills, and else the node.
+    """
     found = connected_components(links)
     placed = settle(large.join(found, large.doc_id == found.id, "left").select(
-        "node", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")), "near-strays")
+        "node", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")), "near-groups")
     main = placed.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
         F.max(F.struct("n", "component")).alias("main"))
-    strays = placed.join(main, "node").where(F.col("component") != F.col("main.component")).select(
-        "node", "doc_id", "members")
-    counts = strays.groupBy("node").agg(F.count("*").alias("strays"))
+    filled = 2 * F.col("main.n") >= F.col("members")
+    return settle(placed.join(main, "node").select(
+        "node", "doc_id", "members", filled.alias("filled"), (F.col("component") != F.col("main.component")).alias("stray"),
+        F.when(filled, F.col("main.component")).otherwise(F.col("node")).alias("place")), "near-strays")
+
+
+def _stray_blocks(grouped: DataFrame) -> DataFrame:
+    """Blocks in which the strays of each place meet all of its members."""
+    members = grouped.select("place", "doc_id", "stray").distinct()
+    counts = members.groupBy("place").agg(F.count("*").alias("members"), F.count_if("stray").alias("strays"))
+    members = members.join(counts.where("strays > 0"), "place")
     blocks = lambda column: F.ceil(F.col(column) / NODE_MEMBERS).cast("int")
     own = lambda column: F.pmod(F.xxhash64("doc_id"), blocks(column)).cast("int")
     every = lambda column: F.explode(F.sequence(F.lit(0), blocks(column) - 1))
-    asking = strays.join(counts, "node").select(
-        "node", "doc_id", own("strays").alias("i"), every("members").alias("j"), F.lit(True).alias("asks"))
-    asked = placed.join(counts, "node").select(
-        "node", "doc_id", every("strays").alias("i"), own("members").alias("j"), F.lit(False).alias("asks"))
-    members = asking.unionAll(asked).select(F.xxhash64("node", "i", "j").alias("block"), "asks", "doc_id")
-    return _links(texts, marks, members, size, percent)
+    asking = members.where("stray").select(
+        "place", "doc_id", own("strays").alias("i"), every("members").alias("j"), F.lit(True).alias("asks"))
+    asked = members.select(
+        "place", "doc_id", every("strays").alias("i"), own("members").alias("j"), F.lit(False).alias("asks"))
+    return asking.unionAll(asked).select(F.xxhash64("place", "i", "j").alias("block"), "asks", "doc_id")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -265,29 +301,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     marks = classes.select(F.col("first_id").alias("doc_id"), "marks")
 
     roots = tokens.select(F.array(*(F.lit(t).cast("long") for t in range(TREES))).alias("nodes"), "*")
-    members = settle(roots.mapInArrow(_branch(*FIRST_LEVELS), NODE_SCHEMA), "near-nodes")
-    small, large = _small_and_large_nodes(members)
-    compared = [small]
+    members = _with_company(settle(roots.mapInArrow(_branch(*FIRST_LEVELS), NODE_SCHEMA), "near-nodes"))
+    small, large = F.col("members") <= NODE_MEMBERS, F.col("members") > NODE_MEMBERS
+    as_blocks = lambda nodes: nodes.select(F.col("node").alias("block"), F.lit(True).alias("asks"), "doc_id")
+    blocks, links = as_blocks(members.where(small)), []
+    rest = members.where(large)
+    alike = settle(_alike(rest, marks), "near-alike")
+    if not alike.isEmpty():
+        # Near copies of one text would stay together down all levels, in more and more nodes.
+        copies = rest.join(alike, "node")
+        links.append(_links(texts, marks, _deal(copies), shingle_words, percent))
+        grouped = _grouped(copies, links[0]).where("filled")
+        # The strays wait for the other blocks, so that the texts are fetched once for all.
+        blocks = blocks.unionAll(_stray_blocks(grouped))
+        rest = rest.join(grouped.select("node").distinct(), "node", "left_anti")
     for levels in NEXT_LEVELS:
-        if large.isEmpty():
+        if rest.isEmpty():
             break
-        places = large.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        members = settle(places.join(tokens, "doc_id").select("nodes", "doc_id", "tokens")
-                         .mapInArrow(_branch(*levels), NODE_SCHEMA), "near-nodes")
-        small, large = _small_and_large_nodes(members)
-        compared.append(small)
-    # Each node deals its members out anew, so the blocks of several nodes link up.
-    largest = large.groupBy("doc_id").agg(F.collect_list(F.struct("members", "node")).alias("nodes")).select(
-        "doc_id", F.inline(F.slice(F.sort_array("nodes", asc=False), 1, DEALS)))
-    part = F.pmod(F.xxhash64("node", "doc_id"), F.ceil(F.col("members") / NODE_MEMBERS))
-    blocks = largest.select(F.xxhash64("node", part).alias("node"), "doc_id")
-    for nodes in compared:
-        blocks = blocks.unionAll(nodes)
-    blocks = blocks.select(F.col("node").alias("block"), F.lit(True).alias("asks"), "doc_id")
-    links = _links(texts, marks, blocks, shingle_words, percent)
-    if not large.isEmpty():
-        links = links.unionAll(_compare_strays(texts, marks, large, links, shingle_words, percent))
-
+        places = rest.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        members = _with_company(settle(places.join(tokens, "doc_id").select("nodes", "doc_id", "tokens")
+                                       .mapInArrow(_branch(*levels), NODE_SCHEMA), "near-nodes"))
+        blocks, rest = blocks.unionAll(as_blocks(members.where(small))), members.where(large)
+    unparted = not rest.isEmpty()
+    links.append(_links(texts, marks, blocks.unionAll(_deal(rest)) if unparted else blocks, shingle_words, percent))
+    if unparted:
+        grouped = _grouped(rest, reduce(DataFrame.unionAll, links))
+        links.append(_links(texts, marks, _stray_blocks(grouped), shingle_words, percent))
+
+    links = reduce(DataFrame.unionAll, links)
     found = connected_components(links)
     placed = classes.join(found, classes.first_id == found.id, "left").select(
         *same_set, F.coalesce("component", "first_id").alias("component_id"))

@@ -56,6 +56,18 @@ def test_equals_brute_force(documents, monkeypatch, size, percent, members):
     assert len(got) == len(rows) and all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_copies_are_not_sent_down_all_levels(documents, monkeypatch):
+    """Each text has one word of its own, so all are linked; one more shares only half of their words."""
+    monkeypatch.setattr(near, "NODE_MEMBERS", 16)
+    sent, branch = [], near._branch
+    monkeypatch.setattr(near, "_branch", lambda *levels: sent.append(levels) or branch(*levels))
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*words, f"own{i}"])) for i in range(100)] + [(100, " ".join(words[:100] + words[:0:-2]))]
+    got = near.near_duplicates(documents(*rows)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 for i in range(100)} | {100: 100}
+    assert sent == [near.FIRST_LEVELS]
+
+
 def test_repeated_row_and_empty_table(documents):
     got = near.near_duplicates(documents((4, "a b c d"), (4, "a b c d"))).collect()
     assert [(r.component_id, r.kept) for r in got] == [(4, True)] * 2
