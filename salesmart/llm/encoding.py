@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +129,12 @@ class WordEncoder:
         places = self._remember(coded.dictionary)[np.asarray(coded.indices)]
         ids, ends = gather(self.ids, self.bounds, places)
         return ids, ends[np.asarray(parts.offsets)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share, with the words that earlier tasks met.
+
+    Loading a vocabulary for every task takes time, and memory that isn't all given back.
+    """
+    return WordEncoder(path)

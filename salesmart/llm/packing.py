@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.encoding import WordEncoder
+from salesmart.llm.encoding import word_encoder
 from salesmart.llm.storage import settle
 from salesmart.llm.words import slices
 
@@ -106,7 +106,7 @@ def encode_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1,
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, task = word_encoder(tokenizer), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in slices(batches, limit=16 << 20):
             ids, bounds = encoder.encode(batch.column("text"), end_id)

@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm import elias_fano
-from salesmart.llm.encoding import WordEncoder
+from salesmart.llm.encoding import word_encoder
 from salesmart.llm.words import slices
 
 MAGIC = b"IDS1"
 # Magic, documents without an id (they come first), smallest id.
 HEADER = "<4sQq"
+# Text in a segment.  Encoding it takes many times its size in memory.
+SEGMENT_BYTES = 2 << 20
 SEGMENT_SCHEMA = "part int, segment int, n_tokens long, content binary"
 DOCUMENT_SCHEMA = "doc_id long, part int, segment int, start_in_segment long, n_tokens long, ids binary"
 
@@ -63,8 +65,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
-        for segment, batch in enumerate(slices(batches)):
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
+        for segment, batch in enumerate(slices(batches, limit=SEGMENT_BYTES)):
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             yield pa.record_batch({
                 "part": pa.array([part], pa.int32()), "segment": pa.array([segment], pa.int32()),

@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import elias_fano
-from salesmart.llm.encoding import WordEncoder, tokenizer_path
+from salesmart.llm.encoding import WordEncoder, tokenizer_path, word_encoder
 from salesmart.llm.packing import (assemble_sequences, encode_pieces, pack_documents, place_pieces,
                                    plan_packing)
 from salesmart.llm.token_files import read_token_files, segment_starts, write_token_files
@@ -52,6 +53,14 @@ def test_missing_ids_and_empty_table(spark, documents):
     assert read_token_files(spark, path).count() == 0
 
 
+def test_tasks_share_an_encoder_that_still_gives_exact_ids(expected):
+    encoder = word_encoder(tokenizer_path())
+    for texts in (TEXTS, TEXTS[::-1]):
+        assert word_encoder(tokenizer_path()) is encoder
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()), 2)
+        assert [run.tolist() for run in np.split(ids, bounds[1:-1])] == [expected(text, 2) for text in texts]
+
+
 def best_fit_decreasing(lengths, capacity):
     free = []
     for n in sorted(lengths, reverse=True):
