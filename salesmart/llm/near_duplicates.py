@@ -56,6 +56,8 @@ MARK_BYTES = -(-TREES * TOKENS // 64) * 8
 NODE_SCHEMA = "node long, doc_id long"
 MEMBER_SCHEMA = "block long, asks boolean, doc_id long, marks binary, shingles binary"
 LINK_SCHEMA = "doc_id long, other_id long"
+# Text hashed at once, which takes some forty times its size in memory.
+HASHED_BYTES = 1 << 20
 # The lowest bits of a node hold its tree.
 TREE_BITS = np.uint64(7)
 FACTORS = mix(np.arange(1, TREES * TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,7 +88,7 @@ def _sign(size: int):
     """Per document: its set's size and fingerprint, its minwise tokens, and the last bit of each as a mark."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=HASHED_BYTES):
             sets = shingle_sets(batch.column("text"), size)
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
@@ -197,7 +199,7 @@ def _links(texts: DataFrame, marks: DataFrame, members: DataFrame, size: int, pe
     """Fetch the full set of every ``(block, asks, doc_id)`` and compare within blocks."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=HASHED_BYTES):
             places = batch.column("places").to_pylist()
             row = np.repeat(np.arange(len(places)), [len(p) for p in places])
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
@@ -310,7 +312,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if not alike.isEmpty():
         # Near copies of one text would stay together down all levels, in more and more nodes.
         copies = rest.join(alike, "node")
-        links.append(_links(texts, marks, _deal(copies), shingle_words, percent))
+        # The ids are stored, so that Spark knows how few they are and leaves all other texts where they are.
+        copied = texts.join(settle(copies.select("doc_id").distinct(), "near-copies"), "doc_id", "left_semi")
+        links.append(_links(copied, marks, _deal(copies), shingle_words, percent))
         grouped = _grouped(copies, links[0]).where("filled")
         # The strays wait for the other blocks, so that the texts are fetched once for all.
         blocks = blocks.unionAll(_stray_blocks(grouped))

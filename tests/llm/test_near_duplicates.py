@@ -68,6 +68,18 @@ def test_near_copies_are_not_sent_down_all_levels(documents, monkeypatch):
     assert sent == [near.FIRST_LEVELS]
 
 
+def test_only_texts_of_large_groups_are_fetched_for_them(documents, monkeypatch):
+    monkeypatch.setattr(near, "NODE_MEMBERS", 16)
+    fetched, links = [], near._links
+    monkeypatch.setattr(near, "_links", lambda texts, *rest: fetched.append(texts.count()) or links(texts, *rest))
+    words = [f"w{i}" for i in range(200)]
+    copies = [(i, " ".join([*words, f"own{i}"])) for i in range(60)]
+    others = [(i, " ".join(f"other{i}_{k}" for k in range(50))) for i in range(60, 260)]
+    got = near.near_duplicates(documents(*copies, *others)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i < 60 else i for i in range(260)}
+    assert fetched[0] == 60
+
+
 def test_repeated_row_and_empty_table(documents):
     got = near.near_duplicates(documents((4, "a b c d"), (4, "a b c d"))).collect()
     assert [(r.component_id, r.kept) for r in got] == [(4, True)] * 2
