@@ -154,7 +154,7 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _compare(percent: int):
-    """Link the members of each block whose sets are similar enough, by as few links as connect them."""
+    """Group the members of each block that similar sets connect, and link every member to the least of its group."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _groups(batches):
@@ -172,7 +172,7 @@ def _compare(percent: int):
             distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
             sets = np.split(numbers, np.cumsum(sizes)[:-1])
             held = np.zeros(len(distinct), bool)
-            group, links = np.arange(len(sets)), []
+            group = np.arange(len(sets))
             for row in np.flatnonzero(near.any(axis=1)):
                 i = asking[row]
                 wanted = np.flatnonzero(near[row] & (group != group[i]) & (
@@ -185,12 +185,12 @@ def _compare(percent: int):
                 shared = np.add.reduceat(hit, np.cumsum(sizes[wanted]) - sizes[wanted], dtype=np.int64)
                 for j in wanted[100 * shared >= percent * (sizes[wanted] + sizes[i] - shared)]:
                     if group[j] != group[i]:
-                        links.append((docs[i], docs[j]))
                         group[group == group[j]] = group[i]
-            if links:
-                doc_id, other_id = zip(*links)
-                yield pa.record_batch({"doc_id": pa.array(doc_id, pa.int64()),
-                                       "other_id": pa.array(other_id, pa.int64())})
+            # Stars take fewer rounds to join up across blocks than chains.
+            least = docs.copy()
+            np.minimum.at(least, group, docs)
+            linked = least[group] != docs
+            yield pa.record_batch({"doc_id": docs[linked], "other_id": least[group][linked]})
 
     return compare
 
@@ -250,26 +250,36 @@ def _deal(large: DataFrame) -> DataFrame:
     return largest.select(F.xxhash64("node", part).alias("block"), F.lit(True).alias("asks"), "doc_id")
 
 
-def _grouped(large: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of large nodes, whether they are strays outside their node's main group, and where to compare those.
+def _grouped(large: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of large nodes with their linked group, and the main group of each node.
 
-    That is the main group if it fills at least half of the node (``filled``), so that a group is compared once
-    however many nodes it fills, and else the node.
+    A main group that has at least half of its node has ``filled`` it.
     """
     found = connected_components(links)
     placed = settle(large.join(found, large.doc_id == found.id, "left").select(
         "node", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")), "near-groups")
-    main = placed.groupBy("node", "component").agg(F.count("*").alias("n")).groupBy("node").agg(
-        F.max(F.struct("n", "component")).alias("main"))
-    filled = 2 * F.col("main.n") >= F.col("members")
-    return settle(placed.join(main, "node").select(
-        "node", "doc_id", "members", filled.alias("filled"), (F.col("component") != F.col("main.component")).alias("stray"),
-        F.when(filled, F.col("main.component")).otherwise(F.col("node")).alias("place")), "near-strays")
+    main = placed.groupBy("node", "component").agg(F.count("*").alias("n"), F.first("members").alias("members")).groupBy(
+        "node").agg(F.max(F.struct("n", "component", "members")).alias("main"))
+    return placed, settle(main.select(
+        "node", F.col("main.component").alias("main"), (2 * F.col("main.n") >= F.col("main.members")).alias("filled")), "near-main")
 
 
-def _stray_blocks(grouped: DataFrame) -> DataFrame:
+def _meetings(placed: DataFrame, main: DataFrame) -> DataFrame:
+    """Where the strays outside their node's main group meet the others.
+
+    That is the main group if it has filled the node, so that a group is listed and compared once however many
+    nodes it fills, and else the node.
+    """
+    place = F.when(F.col("filled"), F.col("main")).otherwise(F.col("node")).alias("place")
+    strays = placed.join(main, "node").where("component != main").select(place, "doc_id", F.lit(True).alias("stray"))
+    filling = main.where("filled").select(F.col("main").alias("component"))
+    groups = placed.join(filling, "component", "left_semi").select("component", "doc_id", F.lit(False))
+    nodes = placed.join(main.where("NOT filled"), "node").where("component = main").select("node", "doc_id", F.lit(False))
+    return strays.unionAll(groups).unionAll(nodes).distinct()
+
+
+def _stray_blocks(members: DataFrame) -> DataFrame:
     """Blocks in which the strays of each place meet all of its members."""
-    members = grouped.select("place", "doc_id", "stray").distinct()
     counts = members.groupBy("place").agg(F.count("*").alias("members"), F.count_if("stray").alias("strays"))
     members = members.join(counts.where("strays > 0"), "place")
     blocks = lambda column: F.ceil(F.col(column) / NODE_MEMBERS).cast("int")
@@ -311,14 +321,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     alike = settle(_alike(rest, marks), "near-alike")
     if not alike.isEmpty():
         # Near copies of one text would stay together down all levels, in more and more nodes.
-        copies = rest.join(alike, "node")
+        # Stored, since each of the next steps reads them.
+        copies = settle(rest.join(alike, "node"), "near-copies")
         # The ids are stored, so that Spark knows how few they are and leaves all other texts where they are.
         copied = texts.join(settle(copies.select("doc_id").distinct(), "near-copies"), "doc_id", "left_semi")
         links.append(_links(copied, marks, _deal(copies), shingle_words, percent))
-        grouped = _grouped(copies, links[0]).where("filled")
+        placed, main = _grouped(copies, links[0])
+        filled = main.where("filled")
         # The strays wait for the other blocks, so that the texts are fetched once for all.
-        blocks = blocks.unionAll(_stray_blocks(grouped))
-        rest = rest.join(grouped.select("node").distinct(), "node", "left_anti")
+        blocks = blocks.unionAll(_stray_blocks(_meetings(placed, filled)))
+        rest = rest.join(filled, "node", "left_anti")
     for levels in NEXT_LEVELS:
         if rest.isEmpty():
             break
@@ -329,8 +341,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     unparted = not rest.isEmpty()
     links.append(_links(texts, marks, blocks.unionAll(_deal(rest)) if unparted else blocks, shingle_words, percent))
     if unparted:
-        grouped = _grouped(rest, reduce(DataFrame.unionAll, links))
-        links.append(_links(texts, marks, _stray_blocks(grouped), shingle_words, percent))
+        meetings = _meetings(*_grouped(rest, reduce(DataFrame.unionAll, links)))
+        links.append(_links(texts, marks, _stray_blocks(meetings), shingle_words, percent))
 
     links = reduce(DataFrame.unionAll, links)
     found = connected_components(links)

@@ -80,6 +80,25 @@ def test_only_texts_of_large_groups_are_fetched_for_them(documents, monkeypatch)
     assert fetched[0] == 60
 
 
+def test_group_is_listed_once_however_many_nodes_it_fills(spark):
+    rows = [(node, doc_id, 5, 1 if doc_id < 5 else doc_id) for node in (70, 80, 90) for doc_id in (1, 2, 3, 4, node)]
+    placed = spark.createDataFrame(rows, "node long, doc_id long, members long, component long")
+    main = spark.createDataFrame([(70, 1, True), (80, 1, True), (90, 1, False)], "node long, main long, filled boolean")
+    found = sorted(tuple(r) for r in near._meetings(placed, main).collect())
+    assert found == [(1, d, False) for d in (1, 2, 3, 4)] + [(1, 70, True), (1, 80, True)] + \
+        [(90, d, d == 90) for d in (1, 2, 3, 4, 90)]
+
+
+def test_linked_members_of_a_block_form_a_star():
+    """Each set is similar to its neighbours only."""
+    sets = [np.arange(i, i + 20, dtype=np.uint64) for i in range(0, 12, 2)]
+    table = pa.record_batch({
+        "block": [1] * 6, "asks": [True] * 6, "doc_id": [15, 14, 13, 12, 11, 10],
+        "marks": pa.array([bytes(near.MARK_BYTES)] * 6, pa.binary()), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+    links = pa.Table.from_batches(near._compare(80)(iter([table])))
+    assert sorted(links["doc_id"].to_pylist()) == [11, 12, 13, 14, 15] and set(links["other_id"].to_pylist()) == {10}
+
+
 def test_repeated_row_and_empty_table(documents):
     got = near.near_duplicates(documents((4, "a b c d"), (4, "a b c d"))).collect()
     assert [(r.component_id, r.kept) for r in got] == [(4, True)] * 2
